@@ -7,6 +7,7 @@ import re
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Separator placed between titles of one liked-count bucket.
 TITLE_LIST_SEPARATOR = " | "
@@ -74,7 +75,7 @@ def title_key_series(titles: pd.Series) -> pd.Series:
     return folded.str.lower()
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def title_key(titles: pd.Series) -> pd.Series:
     """Arrow-batched form of :func:`title_key_series` (Spark has no NFC)."""
     return title_key_series(titles)
