@@ -10,10 +10,11 @@ def is_eligible(rating: str | Column = "rating") -> Column:
     """True for a rating that can make a favourite: not NULL, not NaN, above 0.
 
     Spark orders NaN above every number, so ``NaN > 0`` is true; the
-    explicit NaN test keeps NaN from ever winning.  NULL yields false.
+    explicit NaN test keeps NaN from ever winning.  NULL yields false.  The
+    NULL test and the comparison are pushed into the Parquet scan.
     """
     r = F.col(rating) if isinstance(rating, str) else rating
-    return F.coalesce((r > 0) & ~F.isnan(r), F.lit(False))
+    return r.isNotNull() & (r > 0) & ~F.isnan(r)
 
 
 def eligible_rating(rating: str | Column = "rating") -> Column:

@@ -6,7 +6,7 @@ import inspect
 
 import pytest
 
-from conftest import duck_rows, rows_of
+from compare import duck_rows, rows_of
 
 PLAN_MODULES = ["favourites", "reports", "catalogue", "rankings", "sessions"]
 
