@@ -85,6 +85,13 @@ def attach_titles(favourites: DataFrame, catalogue: DataFrame,
     return favourites.join(catalogue, "movie_id", how)
 
 
+def one_title_per_user(titled: DataFrame) -> DataFrame:
+    """Collapse repeated users of a (user_id, title) table to one row, the
+    greatest title.  After :func:`attach_titles` each user already has one
+    row; this guards inputs read back from elsewhere."""
+    return titled.groupBy("user_id").agg(F.max("title").alias("title"))
+
+
 def count_by_title(top_title: DataFrame, title: str = "title") -> DataFrame:
     """Users per exact title text (two ids with one title count together)."""
     return top_title.groupBy(title).agg(F.count(F.lit(1)).alias("user_count"))

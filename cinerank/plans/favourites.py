@@ -30,7 +30,7 @@ from pyspark.sql import types as T
 from cinerank.functions.titles import csv_field
 from cinerank.operators.favourites import (attach_titles, catalogue_titles,
                                            count_by_title, favourite_movies,
-                                           list_titles_by_count)
+                                           list_titles_by_count, one_title_per_user)
 from cinerank.session import new_run_dir
 from cinerank.sources import fs
 from cinerank.sources.tables import read_movies, read_ratings
@@ -76,7 +76,7 @@ def _stage_plans(ratings: DataFrame, movies: DataFrame
                 .orderBy("movie_id", "user_id").select("user_id", "title"))
 
     def top_title(saved):
-        return saved["joined"].orderBy("user_id")
+        return one_title_per_user(saved["joined"]).orderBy("user_id")
 
     def title_counts(saved):
         return count_by_title(saved["top_title"]).orderBy("title")

@@ -210,3 +210,33 @@ SELECT user_id, CAST(rank AS INTEGER) AS rank, movie_id, popularity FROM (
   WHERE NOT EXISTS (SELECT 1 FROM seen s WHERE s.user_id = u.user_id AND s.movie_id = c.movie_id))
 WHERE rank <= 5
 """
+
+
+def favourite_ties_per_user(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users whose highest eligible rating is shared by several movies.
+
+    The favourite rule breaks such ties by the smallest movie id, so these
+    are the users whose favourite (and whose title count) depends on that
+    rule.  Columns: user_id, top_rating, tied_movies (distinct movies at
+    the top rating) and movie_id (the favourite chosen).  Scores per
+    (user, movie) are aggregated first; the per-user maximum is joined
+    back, and AQE splits the partitions of a very active user.
+    """
+    scores = (read_ratings(spark, tables_dir).where(is_eligible("rating"))
+              .groupBy("user_id", "movie_id").agg(F.max("rating").alias("score")))
+    top = scores.groupBy("user_id").agg(F.max("score").alias("top_rating"))
+    return (scores.join(top, "user_id")
+            .where(F.col("score") == F.col("top_rating"))
+            .groupBy("user_id", "top_rating")
+            .agg(F.count(F.lit(1)).alias("tied_movies"), F.min("movie_id").alias("movie_id"))
+            .where(F.col("tied_movies") >= 2))
+
+
+FAVOURITE_TIES_PER_USER_SQL = f"""
+WITH s AS (SELECT user_id, movie_id, max(rating) AS score FROM ratings
+           WHERE {_ELIGIBLE} GROUP BY 1, 2),
+t AS (SELECT user_id, max(score) AS top_rating FROM s GROUP BY 1)
+SELECT s.user_id, t.top_rating, count(*) AS tied_movies, min(s.movie_id) AS movie_id
+FROM s JOIN t ON s.user_id = t.user_id AND s.score = t.top_rating
+GROUP BY 1, 2 HAVING count(*) >= 2
+"""

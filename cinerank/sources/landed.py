@@ -78,3 +78,27 @@ def stream_landed_files(spark: SparkSession, root: str, pattern: str = "*.csv",
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return lines_of_files(reader.load(root), root)
+
+
+def read_ratings_csv(spark: SparkSession, root: str, strict: bool = True) -> DataFrame:
+    """Typed ratings (user_id, movie_id, rating) from rating CSV files below
+    ``root``: each file's first line is dropped, blank lines are skipped,
+    fields past the third are ignored.  ``strict`` fails the query on a
+    malformed line; otherwise such lines are left out (see
+    :func:`cinerank.operators.landing.classify_rating_lines` to keep them).
+    """
+    from cinerank.operators.landing import accepted_ratings, classify_rating_lines
+    from cinerank.operators.landing import strict_rating_rows
+    lines = read_landed_files(spark, root)
+    if strict:
+        return strict_rating_rows(lines)
+    return accepted_ratings(classify_rating_lines(lines)).select("user_id", "movie_id", "rating")
+
+
+def read_movies_csv(spark: SparkSession, root: str, keep_quotes: bool = False) -> DataFrame:
+    """Catalogue rows (movie_id, title) from catalogue CSV files below
+    ``root``; quoted titles are decoded unless ``keep_quotes``.  Malformed
+    lines are left out."""
+    from cinerank.operators.landing import accepted_movies, classify_movie_lines
+    lines = read_landed_files(spark, root)
+    return accepted_movies(classify_movie_lines(lines, keep_quotes)).select("movie_id", "title")

@@ -100,3 +100,20 @@ def test_stages_are_written_in_order_and_refuse_existing_output(spark, inputs):
     assert total == saved["top_title"].count()
     with pytest.raises(FileExistsError):
         run_favourite_stages(ratings, movies, out)
+
+
+def test_csv_files_read_with_and_without_quotes(spark, tmp_path):
+    from cinerank.sources.landed import read_movies_csv, read_ratings_csv
+    (tmp_path / "m").mkdir()
+    (tmp_path / "r").mkdir()
+    (tmp_path / "m" / "movies.csv").write_text("\n".join(MOVIE_LINES["movies.csv"]) + "\n")
+    (tmp_path / "r" / "ratings.csv").write_text(
+        "userId,movieId,rating,timestamp\n" + "\n".join(
+            f"{u},{m},{r},1" for u, m, r in RATINGS if r is not None) + "\n")
+    decoded = dict(read_movies_csv(spark, str(tmp_path / "m")).collect())
+    quoted = dict(read_movies_csv(spark, str(tmp_path / "m"), keep_quotes=True).collect())
+    assert decoded[30] == 'Say "Hi" (2001)' and quoted[30] == '"Say ""Hi"" (2001)"'
+    assert decoded[20] == "Harbor, The (1995)" and quoted[20] == '"Harbor, The (1995)"'
+    assert quoted[10] == decoded[10] == "Never Top (1990)"
+    ratings = read_ratings_csv(spark, str(tmp_path / "r"))
+    assert ratings.count() == len([r for r in RATINGS if r[2] is not None])
