@@ -87,10 +87,18 @@ def rating_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dangling_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rated movie ids missing from the catalogue, with their rows and
-    distinct raters."""
+    distinct raters.
+
+    The dangling ids are found on distinct rated ids (a small set), and only
+    the ratings of those ids are then aggregated; Spark broadcasts the id
+    set when its measured size allows.
+    """
+    ratings = read_ratings(spark, tables_dir)
     catalogue_ids = read_movies(spark, tables_dir).select("movie_id")
-    return (read_ratings(spark, tables_dir).select("movie_id", "user_id")
-            .join(catalogue_ids, "movie_id", "left_anti")
+    dangling = (ratings.select("movie_id").distinct()
+                .join(catalogue_ids, "movie_id", "left_anti"))
+    return (ratings.select("movie_id", "user_id")
+            .join(dangling, "movie_id", "left_semi")
             .groupBy("movie_id")
             .agg(F.count(F.lit(1)).alias("row_count"),
                  F.count_distinct("user_id").alias("user_count")))
@@ -126,8 +134,8 @@ def favourite_current_ratings(spark: SparkSession, tables_dir: str) -> DataFrame
 def rating_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows breaking each basic expectation, one row per check.
 
-    Three aggregations: one pass of row-level checks, an anti-join against
-    the catalogue, and a pass over distinct rows (with their copy counts)
+    Three aggregations: one pass of row-level checks, row counts per movie
+    anti-joined with the catalogue, and a pass over distinct rows (with their copy counts)
     grouped by pair, which counts resent copies and pairs re-rated with
     different values.  Their one-row results are stacked into rows.
     """
@@ -144,9 +152,10 @@ def rating_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.when(delay > LATE_AFTER_HOURS, 1)).alias("late_row"),
         F.count(F.when(F.col("received_at") < F.col("rated_at"), 1))
         .alias("received_before_rated"))
-    unknown = (ratings.select("movie_id")
+    rows_per_movie = ratings.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n"))
+    unknown = (rows_per_movie
                .join(read_movies(spark, tables_dir).select("movie_id"), "movie_id", "left_anti")
-               .agg(F.count(F.lit(1)).alias("unknown_movie")))
+               .agg(F.sum("n").alias("unknown_movie")))
     copies = ratings.groupBy(*ratings.columns).agg(F.count(F.lit(1)).alias("copies"))
     per_pair = (copies.groupBy("user_id", "movie_id")
                 .agg(F.sum("copies").alias("rows"), F.count(F.lit(1)).alias("versions")))
