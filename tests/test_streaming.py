@@ -22,16 +22,15 @@ ROWS = [
 
 
 def _land(spark, rows, folder, files):
-    """Write rows as ``files`` Parquet files, in arrival order."""
-    df = ratings_df(spark, [(u, m, r, T + datetime.timedelta(hours=i),
-                             T + datetime.timedelta(hours=i, minutes=1))
-                            for i, (u, m, r) in enumerate(rows)])
+    """Write rows as ``files`` Parquet files, one after another, in arrival
+    order; returns all rows as one DataFrame."""
+    timed = [(u, m, r, T + datetime.timedelta(hours=i), T + datetime.timedelta(hours=i, minutes=1))
+             for i, (u, m, r) in enumerate(rows)]
     for i in range(files):
-        part = df.where(df.received_at.isNotNull()).limit(0)
-        chunk = [x for j, x in enumerate(df.collect()) if j % files == i]
-        part = df.sparkSession.createDataFrame(chunk, df.schema) if chunk else part
-        part.coalesce(1).write.mode("append").parquet(folder)
-    return df
+        chunk = timed[i * len(timed) // files:(i + 1) * len(timed) // files]
+        if chunk:
+            ratings_df(spark, chunk).coalesce(1).write.mode("append").parquet(folder)
+    return ratings_df(spark, timed)
 
 
 def test_favourites_and_title_counts(spark):
