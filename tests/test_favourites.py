@@ -9,6 +9,7 @@ from cinerank.plans.favourites import run_favourite_stages, titles_by_count_from
 from cinerank.session import new_run_dir
 from helpers import lines_df, ratings_df
 
+# Made-up ratings and catalogue lines for the test, one case per rule.
 RATINGS = [
     (1, 10, 4.0), (1, 20, 5.0),
     (2, 30, 5.0), (2, 20, 5.0),                  # tie: smaller id wins

@@ -40,3 +40,17 @@ def test_ratings_scan_prunes_columns_and_pushes_filters(spark, tiny_dir):
     plan = _plan(rankings.top_n_movies_per_user(spark, tiny_dir))
     assert "ReadSchema: struct<user_id:bigint,movie_id:bigint,rating:double>" in plan
     assert "PushedFilters: [IsNotNull(rating), GreaterThan(rating,0.0)]" in plan
+
+
+# Queries whose only single-partition step handles a bounded number of rows:
+# numbering the top 20 or top 10 after a distributed top-k, and global
+# totals, which receive one partial row per task.
+SMALL_FINAL_STEP = {"top_rated_movies_min_votes", "top_k_favourite_titles",
+                    "rating_quality_report"}
+
+
+@pytest.mark.parametrize("query", list(_queries()))
+def test_no_unbounded_single_partition_step(spark, tiny_dir, query):
+    plan = _plan(query(spark, tiny_dir))
+    if query.__name__ not in SMALL_FINAL_STEP:
+        assert "SinglePartition" not in plan
