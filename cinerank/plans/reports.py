@@ -240,3 +240,34 @@ SELECT * FROM (VALUES
   ('received_before_rated', (SELECT count(*) FROM ratings WHERE received_at < rated_at))
 ) AS t(check_name, row_count)
 """
+
+USERS_WITHOUT_FAVOURITE_SQL = """
+WITH best AS (
+  SELECT user_id, movie_id FROM (
+    SELECT user_id, movie_id,
+           row_number() OVER (PARTITION BY user_id ORDER BY rating DESC, movie_id) AS n
+    FROM ratings WHERE rating > 0 AND NOT isnan(rating)) WHERE n = 1
+), fav AS (
+  SELECT u.user_id, COALESCE(b.movie_id, 0) AS movie_id
+  FROM (SELECT DISTINCT user_id FROM ratings) u LEFT JOIN best b USING (user_id)
+)
+SELECT user_id, movie_id,
+       CASE WHEN movie_id = 0 THEN 'no_eligible_rating' ELSE 'unknown_movie' END AS reason
+FROM fav WHERE movie_id NOT IN (SELECT movie_id FROM movies)
+"""
+
+FAVOURITE_CURRENT_RATINGS_SQL = """
+WITH cur AS (
+  SELECT user_id, movie_id, rating FROM (
+    SELECT *, row_number() OVER (PARTITION BY user_id, movie_id
+        ORDER BY received_at DESC, rated_at DESC, rating DESC NULLS LAST) AS n
+    FROM ratings) WHERE n = 1
+), best AS (
+  SELECT user_id, movie_id FROM (
+    SELECT user_id, movie_id,
+           row_number() OVER (PARTITION BY user_id ORDER BY rating DESC, movie_id) AS n
+    FROM cur WHERE rating > 0 AND NOT isnan(rating)) WHERE n = 1
+)
+SELECT u.user_id, COALESCE(b.movie_id, 0) AS movie_id
+FROM (SELECT DISTINCT user_id FROM ratings) u LEFT JOIN best b USING (user_id)
+"""
