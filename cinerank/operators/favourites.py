@@ -33,8 +33,20 @@ def best_rated(rating: str = "rating", item: str = "movie_id") -> Column:
 def favourite_state(ratings: DataFrame, by: tuple[str, ...] = ("user_id",),
                     rating: str = "rating", item: str = "movie_id") -> DataFrame:
     """Mergeable per-group state: ``by`` columns plus ``best``, a struct
-    ``(neg_rating, item)`` or NULL when the group has no eligible row."""
-    return ratings.groupBy(*by).agg(best_rated(rating, item).alias("best"))
+    ``(neg_rating, item)`` or NULL when the group has no eligible row.
+
+    Two aggregations: the smallest item per (group, eligible rating value)
+    is a hash aggregate combined per task, so the raw rows are never sorted
+    and a group with a third of all rows leaves each task as a handful of
+    rows (one per distinct rating value); the best pair per group is then
+    picked from that small table.
+    """
+    value = F.when(is_eligible(rating), F.col(rating))
+    per_value = (ratings.groupBy(*by, value.alias("_value"))
+                 .agg(F.min(item).alias("_item")))
+    pair = F.struct((-F.col("_value")).alias("neg_rating"), F.col("_item").alias(item))
+    return per_value.groupBy(*by).agg(
+        F.min(F.when(F.col("_value").isNotNull(), pair)).alias("best"))
 
 
 def merge_favourite_states(states: list[DataFrame],
