@@ -81,3 +81,19 @@ def test_landed_files_give_lines_with_byte_offsets(spark):
             expected.append((name, offset, line))
             offset += len(line.encode("utf-8")) + 1
     assert got == sorted(expected)
+
+
+def test_replayed_batch_changes_nothing(spark):
+    out = new_run_dir(spark, "stream-test")
+    batch = _land(spark, ROWS, f"{out}/in", 3)
+    first = rows_of(jobs.run_movie_counts(jobs.rating_stream(spark, f"{out}/in", 1), out))
+    # A crash after the sink wrote the last batch but before Spark recorded
+    # it: the restarted query runs that batch again.
+    commits = os.path.join(out.removeprefix("file:"), "_checkpoints", "movie_counts", "commits")
+    last = max(int(name) for name in os.listdir(commits) if name.isdigit())
+    os.remove(os.path.join(commits, str(last)))
+    crc = os.path.join(commits, f".{last}.crc")
+    if os.path.exists(crc):
+        os.remove(crc)
+    again = rows_of(jobs.run_movie_counts(jobs.rating_stream(spark, f"{out}/in", 1), out))
+    assert again == first == rows_of(batch.groupBy("movie_id").count())
