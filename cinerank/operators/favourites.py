@@ -35,18 +35,11 @@ def favourite_state(ratings: DataFrame, by: tuple[str, ...] = ("user_id",),
     """Mergeable per-group state: ``by`` columns plus ``best``, a struct
     ``(neg_rating, item)`` or NULL when the group has no eligible row.
 
-    Two aggregations: the smallest item per (group, eligible rating value)
-    is a hash aggregate combined per task, so the raw rows are never sorted
-    and a group with a third of all rows leaves each task as a handful of
-    rows (one per distinct rating value); the best pair per group is then
-    picked from that small table.
+    One shuffle: each task first reduces its rows to one per group (a
+    sort-based partial aggregate over the task's own split), so a group
+    with a third of all rows ships one row per task.
     """
-    value = F.when(is_eligible(rating), F.col(rating))
-    per_value = (ratings.groupBy(*by, value.alias("_value"))
-                 .agg(F.min(item).alias("_item")))
-    pair = F.struct((-F.col("_value")).alias("neg_rating"), F.col("_item").alias(item))
-    return per_value.groupBy(*by).agg(
-        F.min(F.when(F.col("_value").isNotNull(), pair)).alias("best"))
+    return ratings.groupBy(*by).agg(best_rated(rating, item).alias("best"))
 
 
 def merge_favourite_states(states: list[DataFrame],
@@ -100,7 +93,8 @@ def attach_titles(favourites: DataFrame, catalogue: DataFrame,
 def one_title_per_user(titled: DataFrame) -> DataFrame:
     """Collapse repeated users of a (user_id, title) table to one row, the
     greatest title.  After :func:`attach_titles` each user already has one
-    row; this guards inputs read back from elsewhere."""
+    row, so the favourite stages skip it; it guards (user, title) tables
+    produced elsewhere before they are counted."""
     return titled.groupBy("user_id").agg(F.max("title").alias("title"))
 
 

@@ -118,3 +118,9 @@ def test_csv_files_read_with_and_without_quotes(spark, tmp_path):
     assert quoted[10] == decoded[10] == "Never Top (1990)"
     ratings = read_ratings_csv(spark, str(tmp_path / "r"))
     assert ratings.count() == len([r for r in RATINGS if r[2] is not None])
+
+
+def test_one_title_per_user_keeps_the_greatest(spark):
+    from cinerank.operators.favourites import one_title_per_user
+    df = spark.createDataFrame([(1, "b"), (1, "a"), (2, "x"), (1, "B")], "user_id long, title string")
+    assert sorted(one_title_per_user(df).collect()) == [(1, "b"), (2, "x")]
