@@ -11,7 +11,7 @@ from cinerank.functions.titles import title_key
 from cinerank.operators.favourites import (attach_titles, catalogue_titles, count_by_title,
                                            favourite_movies)
 from cinerank.operators.ranking import global_row_number, top_k_per_group
-from cinerank.plans.catalogue import _CATALOG, _ELIGIBLE, _GENRES
+from cinerank.plans.catalogue import CATALOGUE_TITLES_SQL, ELIGIBLE_SQL, MOVIE_GENRES_SQL
 from cinerank.plans.favourites import FAVOURITES_CTE
 from cinerank.sources.tables import read_movies, read_ratings
 
@@ -148,7 +148,7 @@ SELECT user_id, CAST(rank AS INTEGER) AS rank, movie_id, rating FROM (
   SELECT user_id, movie_id, rating,
          row_number() OVER (PARTITION BY user_id ORDER BY rating DESC, movie_id) AS rank
   FROM (SELECT user_id, movie_id, max(rating) AS rating FROM ratings
-        WHERE {_ELIGIBLE} GROUP BY 1, 2)) WHERE rank <= 3
+        WHERE {ELIGIBLE_SQL} GROUP BY 1, 2)) WHERE rank <= 3
 """
 
 FAVOURITE_PER_USER_PER_YEAR_SQL = f"""
@@ -157,7 +157,7 @@ best AS (
   SELECT user_id, year, movie_id FROM (
     SELECT user_id, year, movie_id,
            row_number() OVER (PARTITION BY user_id, year ORDER BY rating DESC, movie_id) AS n
-    FROM r WHERE {_ELIGIBLE}) WHERE n = 1)
+    FROM r WHERE {ELIGIBLE_SQL}) WHERE n = 1)
 SELECT u.user_id, u.year, COALESCE(b.movie_id, 0) AS movie_id
 FROM (SELECT DISTINCT user_id, year FROM r) u LEFT JOIN best b USING (user_id, year)
 """
@@ -166,8 +166,8 @@ TOP_RATED_MOVIES_MIN_VOTES_SQL = f"""
 SELECT CAST(row_number() OVER (ORDER BY avg_rating DESC, movie_id) AS INTEGER) AS rank,
        movie_id, c.title, avg_rating, user_count
 FROM (SELECT movie_id, avg(rating) AS avg_rating, count(DISTINCT user_id) AS user_count
-      FROM ratings WHERE {_ELIGIBLE} GROUP BY movie_id HAVING count(DISTINCT user_id) >= 50) s
-LEFT JOIN ({_CATALOG}) c USING (movie_id)
+      FROM ratings WHERE {ELIGIBLE_SQL} GROUP BY movie_id HAVING count(DISTINCT user_id) >= 50) s
+LEFT JOIN ({CATALOGUE_TITLES_SQL}) c USING (movie_id)
 ORDER BY avg_rating DESC, movie_id LIMIT 20
 """
 
@@ -194,13 +194,13 @@ FROM title_counts GROUP BY 1
 
 FAVOURITE_COUNT_BY_GENRE_SQL = FAVOURITES_CTE + f"""
 SELECT genre, count(DISTINCT user_id) AS user_count
-FROM top_movie JOIN ({_GENRES}) USING (movie_id) GROUP BY genre
+FROM top_movie JOIN ({MOVIE_GENRES_SQL}) USING (movie_id) GROUP BY genre
 """
 
 POPULAR_UNSEEN_MOVIES_PER_USER_SQL = f"""
 WITH cand AS (
   SELECT movie_id, count(DISTINCT user_id) AS popularity FROM ratings
-  WHERE {_ELIGIBLE} AND movie_id IN (SELECT movie_id FROM movies) GROUP BY movie_id
+  WHERE {ELIGIBLE_SQL} AND movie_id IN (SELECT movie_id FROM movies) GROUP BY movie_id
 ), users AS (SELECT DISTINCT user_id FROM ratings),
 seen AS (SELECT DISTINCT user_id, movie_id FROM ratings)
 SELECT user_id, CAST(rank AS INTEGER) AS rank, movie_id, popularity FROM (
@@ -234,7 +234,7 @@ def favourite_ties_per_user(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 FAVOURITE_TIES_PER_USER_SQL = f"""
 WITH s AS (SELECT user_id, movie_id, max(rating) AS score FROM ratings
-           WHERE {_ELIGIBLE} GROUP BY 1, 2),
+           WHERE {ELIGIBLE_SQL} GROUP BY 1, 2),
 t AS (SELECT user_id, max(score) AS top_rating FROM s GROUP BY 1)
 SELECT s.user_id, t.top_rating, count(*) AS tied_movies, min(s.movie_id) AS movie_id
 FROM s JOIN t ON s.user_id = t.user_id AND s.score = t.top_rating
