@@ -27,3 +27,18 @@ def _pairs():
 def test_query_equals_reference_sql(spark, data_root, query, sql, tables):
     folder = f"{data_root}/{tables}"
     assert rows_of(query(spark, folder)) == duck_rows(sql, folder)
+
+
+@pytest.mark.parametrize("name", ["daily_rating_counts", "late_ratings", "monthly_movie_popularity"])
+def test_calendar_results_do_not_depend_on_the_session_zone(spark, data_root, name):
+    from cinerank.plans import reports
+    folder = f"{data_root}/sf0.001"
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        got = getattr(reports, name)(spark, folder).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    key = [tuple(r)[:1] for r in got]
+    expected = duck_rows(getattr(reports, f"{name.upper()}_SQL"), folder)
+    assert sorted(key, key=repr) == sorted((tuple(r)[:1] for r in expected), key=repr)
