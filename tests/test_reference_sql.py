@@ -36,9 +36,7 @@ def test_calendar_results_do_not_depend_on_the_session_zone(spark, data_root, na
     before = spark.conf.get("spark.sql.session.timeZone")
     spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
     try:
-        got = getattr(reports, name)(spark, folder).collect()
+        got = rows_of(getattr(reports, name)(spark, folder))
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
-    key = [tuple(r)[:1] for r in got]
-    expected = duck_rows(getattr(reports, f"{name.upper()}_SQL"), folder)
-    assert sorted(key, key=repr) == sorted((tuple(r)[:1] for r in expected), key=repr)
+    assert got == duck_rows(getattr(reports, f"{name.upper()}_SQL"), folder)
