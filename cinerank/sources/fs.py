@@ -45,10 +45,3 @@ def delete_own(spark: SparkSession, path: str) -> None:
 def mkdirs(spark: SparkSession, path: str) -> None:
     fs, jpath = _fs_and_path(spark, path)
     fs.mkdirs(jpath)
-
-
-def list_names(spark: SparkSession, path: str) -> list[str]:
-    fs, jpath = _fs_and_path(spark, path)
-    if not fs.exists(jpath):
-        return []
-    return sorted(status.getPath().getName() for status in fs.listStatus(jpath))

@@ -124,3 +124,20 @@ def test_one_title_per_user_keeps_the_greatest(spark):
     from cinerank.operators.favourites import one_title_per_user
     df = spark.createDataFrame([(1, "b"), (1, "a"), (2, "x"), (1, "B")], "user_id long, title string")
     assert sorted(one_title_per_user(df).collect()) == [(1, "b"), (2, "x")]
+
+
+def test_resume_reuses_complete_stages_and_replaces_partial_ones(spark, inputs):
+    from cinerank.plans.favourites import STAGES, complete_stages
+    ratings, movies = inputs
+    out = new_run_dir(spark, "resume-test")
+    run_favourite_stages(ratings, movies, out, until="title_counts")
+    assert complete_stages(spark, out) == list(STAGES[:4])
+    # A made-up partial folder, as a stopped writer would leave it.
+    spark.createDataFrame([("partial",)], "value string").write.text(f"{out}/titles_by_count")
+    import os
+    os.remove(os.path.join(out.removeprefix("file:"), "titles_by_count", "_SUCCESS"))
+    assert complete_stages(spark, out) == list(STAGES[:4])
+    saved = run_favourite_stages(ratings, movies, out, resume=True)
+    assert complete_stages(spark, out) == list(STAGES)
+    assert sorted(saved["titles_by_count"].collect()) == sorted(
+        titles_by_count_from(ratings, movies).collect())
