@@ -40,8 +40,3 @@ def delete_own(spark: SparkSession, path: str) -> None:
     fs, jpath = _fs_and_path(spark, path)
     if fs.exists(jpath):
         fs.delete(jpath, True)
-
-
-def mkdirs(spark: SparkSession, path: str) -> None:
-    fs, jpath = _fs_and_path(spark, path)
-    fs.mkdirs(jpath)
