@@ -54,3 +54,10 @@ def test_no_unbounded_single_partition_step(spark, tiny_dir, query):
     plan = _plan(query(spark, tiny_dir))
     if query.__name__ not in SMALL_FINAL_STEP:
         assert "SinglePartition" not in plan
+
+
+def test_per_user_top_k_limits_rows_before_the_shuffle(spark, tiny_dir):
+    plan = _plan(rankings.top_n_movies_per_user(spark, tiny_dir))
+    assert "WindowGroupLimit" in plan
+    exchange = plan.index("Exchange hashpartitioning(user_id")
+    assert plan.rfind("WindowGroupLimit") > exchange   # a partial limit below the exchange
