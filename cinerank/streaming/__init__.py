@@ -1 +1 @@
-
+"""Structured Streaming jobs and their idempotent changelog sink."""
