@@ -141,3 +141,26 @@ def test_resume_reuses_complete_stages_and_replaces_partial_ones(spark, inputs):
     assert complete_stages(spark, out) == list(STAGES)
     assert sorted(saved["titles_by_count"].collect()) == sorted(
         titles_by_count_from(ratings, movies).collect())
+
+
+def test_stage_files_in_name_order_are_sorted_and_buckets_partition_titles(spark, inputs):
+    import glob
+    import os
+    ratings, movies = inputs
+    out = new_run_dir(spark, "order-test")
+    saved = run_favourite_stages(ratings.repartition(5), movies, out)
+
+    def lines(stage):
+        parts = sorted(glob.glob(os.path.join(out.removeprefix("file:"), stage, "part-*")))
+        return [line for p in parts for line in open(p, encoding="utf-8").read().splitlines()]
+
+    titles = [line.split("\t")[0] for line in lines("title_counts")]
+    assert titles == sorted(titles, key=lambda t: t.encode("utf-8"))
+    counts = [int(line.split("\t")[0]) for line in lines("titles_by_count")]
+    assert counts == sorted(counts) and len(set(counts)) == len(counts)
+    users = [int(line.split("\t")[0]) for line in lines("top_title")]
+    assert users == sorted(users)
+    listed = [t for r in saved["titles_by_count"].collect() for t in r["titles"].split(" | ")]
+    assert sorted(listed) == sorted(r["title"] for r in saved["title_counts"].collect())
+    returned = [r["user_id"] for r in saved["top_movie"].orderBy("user_id").collect()]
+    assert returned == sorted(returned)
