@@ -1,18 +1,25 @@
 """Landed CSV files as ``(file_name, byte_offset, line)`` rows.
 
-Spark's text source does not expose byte offsets, so landed files are read
-whole with the ``binaryFile`` source (one row per file, in batch or as a
-stream) and split into lines with their offsets by a vectorised pandas
-function.  ``file_name`` is the path relative to the landing root, so the
-same landing gives the same keys wherever it is mounted.  A single file
-must fit in one task's memory (the binary source's limit is 2 GB).
+Batch reads use Spark's text source split by LF only (a CR before it stays
+part of the line), so large files are split across tasks.  The source
+gives no byte offsets; they are rebuilt from the split each line came
+from: the bytes of each split are summed, those sums are accumulated per
+file in split order, and within a split the line lengths are accumulated
+in reading order.  Everything stays in the JVM.
+
+Streams read whole files with the ``binaryFile`` source and split them
+with a vectorised pandas function (a stream cannot use the windows above);
+there one file must fit in a task (the binary source's limit is 2 GB).
+
+``file_name`` is the path relative to the landing root, so the same
+landing gives the same keys wherever it is mounted.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -45,11 +52,15 @@ def split_lines(contents: pd.Series) -> pd.Series:
     return pd.Series([_split_one(bytes(c)) for c in contents])
 
 
+def _relative(path_col: str, root: str):
+    prefix = root.rstrip("/") + "/"
+    return F.regexp_replace(F.col(path_col), r"^.*?" + _literal(prefix), "")
+
+
 def lines_of_files(files: DataFrame, root: str) -> DataFrame:
     """Explode ``binaryFile`` rows into line rows keyed by relative path."""
-    prefix = root.rstrip("/") + "/"
-    relative = F.regexp_replace(F.col("path"), r"^.*?" + _literal(prefix), "")
-    return (files.select(relative.alias("file_name"), F.explode(split_lines("content")).alias("l"))
+    return (files.select(_relative("path", root).alias("file_name"),
+                         F.explode(split_lines("content")).alias("l"))
             .select("file_name", F.col("l.byte_offset").alias("byte_offset"),
                     F.col("l.line").alias("line")))
 
@@ -61,10 +72,27 @@ def _literal(text: str) -> str:
 
 
 def read_landed_files(spark: SparkSession, root: str, pattern: str = "*.csv") -> DataFrame:
-    """Every landed file below ``root`` matching ``pattern``, as lines."""
-    files = (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
-             .option("recursiveFileLookup", "true").load(root))
-    return lines_of_files(files, root)
+    """Every landed file below ``root`` matching ``pattern``, as lines with
+    their byte offsets; files of any size are split across tasks."""
+    raw = (spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true")
+           .option("pathGlobFilter", pattern).text(root)
+           .select(F.col("_metadata.file_path").alias("_path"),
+                   F.col("_metadata.file_block_start").alias("_split"),
+                   F.monotonically_increasing_id().alias("_seq"),
+                   F.col("value").alias("line")))
+    size = F.octet_length("line").cast("long") + 1
+    split_bytes = raw.groupBy("_path", "_split").agg(F.sum(size).alias("_bytes"))
+    earlier_splits = (Window.partitionBy("_path").orderBy("_split")
+                      .rowsBetween(Window.unboundedPreceding, -1))
+    split_start = split_bytes.select(
+        "_path", "_split", F.coalesce(F.sum("_bytes").over(earlier_splits), F.lit(0)).alias("_start"))
+    earlier_lines = (Window.partitionBy("_path", "_split").orderBy("_seq")
+                     .rowsBetween(Window.unboundedPreceding, -1))
+    return (raw.withColumn("_within", F.coalesce(F.sum(size).over(earlier_lines), F.lit(0)))
+            .join(split_start, ["_path", "_split"])
+            .select(_relative("_path", root).alias("file_name"),
+                    (F.col("_start") + F.col("_within")).cast("long").alias("byte_offset"),
+                    "line"))
 
 
 def stream_landed_files(spark: SparkSession, root: str, pattern: str = "*.csv",

@@ -97,3 +97,28 @@ def test_replayed_batch_changes_nothing(spark):
         os.remove(crc)
     again = rows_of(jobs.run_movie_counts(jobs.rating_stream(spark, f"{out}/in", 1), out))
     assert again == first == rows_of(batch.groupBy("movie_id").count())
+
+
+def test_landed_files_split_across_tasks_keep_exact_offsets(spark):
+    out = new_run_dir(spark, "landed-split-test")
+    root = out.removeprefix("file:")
+    # Made-up landed text: mixed line endings, blank and non-ASCII lines.
+    text = "".join(f"{i},{i * 7},3.5,99" + ("\r\n" if i % 5 == 0 else "\n") for i in range(600))
+    text += "\n  \nü,ß,1\nlast"
+    os.makedirs(root, exist_ok=True)
+    with open(os.path.join(root, "big.csv"), "wb") as f:
+        f.write(text.encode("utf-8"))
+    before = {k: spark.conf.get(k) for k in ("spark.sql.files.maxPartitionBytes",
+                                             "spark.sql.files.openCostInBytes")}
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1500")
+    spark.conf.set("spark.sql.files.openCostInBytes", "0")
+    try:
+        got = sorted(tuple(r) for r in read_landed_files(spark, out).collect())
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    expected, offset = [], 0
+    for line in text.split("\n"):
+        expected.append(("big.csv", offset, line))
+        offset += len(line.encode("utf-8")) + 1
+    assert got == sorted(expected)
