@@ -164,3 +164,13 @@ def test_stage_files_in_name_order_are_sorted_and_buckets_partition_titles(spark
     assert sorted(listed) == sorted(r["title"] for r in saved["title_counts"].collect())
     returned = [r["user_id"] for r in saved["top_movie"].orderBy("user_id").collect()]
     assert returned == sorted(returned)
+
+
+def test_merged_states_of_splits_equal_the_whole(spark, inputs):
+    from cinerank.operators.favourites import (favourite_from_state, favourite_state,
+                                               merge_favourite_states)
+    ratings, _ = inputs
+    parts = ratings.randomSplit([1.0, 1.0, 1.0], seed=3)
+    merged = merge_favourite_states([favourite_state(p) for p in parts])
+    assert sorted(favourite_from_state(merged).collect()) == sorted(
+        favourite_movies(ratings).collect())
