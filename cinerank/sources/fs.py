@@ -40,3 +40,11 @@ def delete_own(spark: SparkSession, path: str) -> None:
     fs, jpath = _fs_and_path(spark, path)
     if fs.exists(jpath):
         fs.delete(jpath, True)
+
+
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly below ``path`` (empty if it is absent)."""
+    fs, jpath = _fs_and_path(spark, path)
+    if not fs.exists(jpath):
+        return []
+    return sorted(status.getPath().getName() for status in fs.listStatus(jpath))

@@ -122,3 +122,19 @@ def test_landed_files_split_across_tasks_keep_exact_offsets(spark):
         expected.append(("big.csv", offset, line))
         offset += len(line.encode("utf-8")) + 1
     assert got == sorted(expected)
+
+
+def test_snapshots_keep_results_and_bound_reads(spark, monkeypatch):
+    from cinerank.streaming import changelog
+    monkeypatch.setattr(changelog, "SNAPSHOT_EVERY", 2)
+    out = new_run_dir(spark, "stream-test")
+    batch = _land(spark, ROWS, f"{out}/in", 5)
+    got = jobs.run_favourites(jobs.rating_stream(spark, f"{out}/in", 1), out)
+    assert rows_of(got) == rows_of(favourite_movies(batch))
+    assert changelog.latest_snapshot(spark, f"{out}/favourites")[0] == 3
+    catalogue = catalogue_titles(movies_df(spark, [(10, "A"), (20, "B"), (30, "A"), (40, "C")]))
+    out2 = new_run_dir(spark, "stream-test")
+    _land(spark, ROWS, f"{out2}/in", 5)
+    counts = jobs.run_title_counts(jobs.rating_stream(spark, f"{out2}/in", 1), catalogue, out2)
+    expected = count_by_title(attach_titles(favourite_movies(batch), catalogue))
+    assert rows_of(counts) == rows_of(expected)
