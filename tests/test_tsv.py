@@ -49,3 +49,20 @@ def test_null_value_is_refused(spark):
     out = new_run_dir(spark, "tsv-null")
     with pytest.raises(Exception, match="NULL value"):
         write_tsv(spark.createDataFrame([(1, None)], SCHEMA), out)
+
+
+def test_escaped_round_trip_on_generated_text(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    text = st.text(alphabet=st.sampled_from(list("ab\\\t\n\rtnr é\"|,")), max_size=12)
+
+    @settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(st.lists(text, min_size=1, max_size=20))
+    def round_trip(values):
+        rows = [(i, v) for i, v in enumerate(values)]
+        out = new_run_dir(spark, "tsv-generated")
+        write_tsv(spark.createDataFrame(rows, SCHEMA), out, on_special="escape")
+        assert sorted(read_tsv(spark, out, SCHEMA, on_special="escape").collect()) == rows
+
+    round_trip()
