@@ -90,3 +90,26 @@ def test_strict_parse_fails_on_malformed_and_passes_clean(spark):
     clean = {"c.csv": ["userId,movieId,rating,timestamp", "1,2,3.5,9", "", "3,4,NaN,1"]}
     rows = strict_rating_rows(lines_df(spark, clean)).collect()
     assert [(r[0], r[1]) for r in rows] == [(1, 2), (3, 4)]
+
+
+def test_generated_lines_match_rules(spark):
+    import random
+    rnd = random.Random(17)
+    # Made-up lines built from the characters that matter to the parsers.
+    pieces = ['"', '""', ",", "1", "42", "-7", "+3", " ", "\t", "\r", "a", "x", ".", "5", "e",
+              "NaN", "Infinity", "f", "0", "9223372036854775807", "99999999999999999999", "é"]
+    lines = ["".join(rnd.choice(pieces) for _ in range(rnd.randint(0, 9))) for _ in range(3000)]
+    lines += [f"{rnd.randint(-9, 99)},{rnd.choice(pieces)}{rnd.randint(0, 99)},"
+              f"{rnd.choice(['3.5', ' 4 ', '.5', '5.', '1e3', '2d', 'NaN', '-Infinity', 'x'])},1"
+              for _ in range(1000)]
+    lines += [f'{rnd.randint(1, 99)},"{rnd.choice(pieces)}{rnd.choice(pieces)}"'
+              f'{rnd.choice(["", ",", ",x", "y", chr(34)])}' for _ in range(1000)]
+    files = {"gen.csv": ["header"] + lines}
+    for classify, accept, rule in ((classify_rating_lines, accepted_ratings, parse_rating),
+                                   (classify_movie_lines, accepted_movies, parse_movie)):
+        classified = classify(lines_df(spark, files))
+        good = {tuple(_n(x) for x in r) for r in accept(classified).collect()}
+        bad = {tuple(r)[:3] for r in quarantined(classified).collect()}
+        exp_good, exp_bad = _expected(files, rule)
+        assert good == exp_good
+        assert bad == exp_bad
