@@ -16,7 +16,10 @@ from pyspark.sql import SparkSession
 # Settings a job of this library relies on.  AQE re-plans joins and
 # shuffle partition counts at run time (skewed movie ids and the very
 # active account are split by the skew-join rule), and UTC keeps
-# calendar-date logic independent of the machine's zone.
+# calendar-date logic independent of the machine's zone.  Streaming state
+# (every distinct row for dedupe, every user's best) grows with the data,
+# so it is kept in RocksDB on local disk rather than on the JVM heap; set
+# this before a stream's checkpoint is first created.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -24,6 +27,8 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
