@@ -61,3 +61,14 @@ def test_per_user_top_k_limits_rows_before_the_shuffle(spark, tiny_dir):
     assert "WindowGroupLimit" in plan
     exchange = plan.index("Exchange hashpartitioning(user_id")
     assert plan.rfind("WindowGroupLimit") > exchange   # a partial limit below the exchange
+
+
+@pytest.mark.parametrize("name", ["similar_movies_top_k", "popular_unseen_movies_per_user"])
+def test_pair_heavy_jobs_use_no_cartesian_products(spark, tiny_dir, name):
+    from cinerank.plans import models
+    module = models if name == "similar_movies_top_k" else rankings
+    plan = _plan(getattr(module, name)(spark, tiny_dir))
+    for bad in ("CartesianProduct", "BroadcastNestedLoopJoin"):
+        assert bad not in plan
+    if name == "similar_movies_top_k":
+        assert "SortMergeJoin" in plan          # the user-partitioned self-join
