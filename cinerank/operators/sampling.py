@@ -1,13 +1,10 @@
 """Per-user stratified sampling of rating rows.
 
-Users with a bounded number of rows are sampled exactly: their rows get a
-seeded random order and every tenth row (starting with the first) is kept,
-so each such user keeps ceil(n/10) rows and at least one.  The order is a
-seeded hash of the row, so copies of one row sit next to each other.  Users with more
-rows than ``exact_limit`` are sampled row by row with a seeded Bernoulli
-draw, which needs no grouping at all, so a user holding a third of the data
-is never gathered into one task; at that size the kept share is within a
-fraction of a percent of the target.
+A user's rows are numbered in a seeded random order and every tenth one is
+kept, starting with the first, so a user with n rows keeps ceil(n/10).  Equal
+rows are counted together first, and the numbering runs through buckets of a
+user's rows, so neither a much repeated row nor a very active user gathers in
+one task.
 """
 
 from __future__ import annotations
@@ -15,22 +12,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# Parts that one user's distinct rows are dealt into.
+USER_BUCKETS = 1024
+
 
 def sample_per_user(rows: DataFrame, fraction: float = 0.1, seed: int = 7,
-                    exact_limit: int = 200_000, user: str = "user_id") -> DataFrame:
-    """A sub-bag of ``rows`` keeping every user and about ``fraction`` of
-    each user's rows."""
+                    user: str = "user_id", buckets: int = USER_BUCKETS) -> DataFrame:
+    """A sub-bag of ``rows`` keeping every user and ``fraction`` of each
+    user's rows, rounded up."""
     step = round(1 / fraction)
     cols = rows.columns
-    counts = rows.groupBy(user).agg(F.count(F.lit(1)).alias("_n"))
     # A seeded hash of the row, not rand(): a recomputed partition after a
     # lost executor draws exactly the same values.
-    bits = F.xxhash64(F.lit(seed), *[F.col(c) for c in cols]).bitwiseAND(F.lit((1 << 53) - 1))
-    tagged = rows.join(counts, user).withColumn("_draw", bits / F.lit(float(1 << 53)))
-    small = tagged.where(F.col("_n") <= exact_limit)
-    large = tagged.where(F.col("_n") > exact_limit)
-    order = Window.partitionBy(user).orderBy("_draw", *cols)
-    kept_small = (small.withColumn("_i", F.row_number().over(order))
-                  .where((F.col("_i") - 1) % step == 0))
-    kept_large = large.where(F.col("_draw") < fraction)
-    return kept_small.select(*cols).unionByName(kept_large.select(*cols))
+    distinct = (rows.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+                .withColumn("_draw", F.xxhash64(F.lit(seed), *cols))
+                .withColumn("_bucket", F.pmod("_draw", F.lit(buckets))))
+    sizes = distinct.groupBy(user, "_bucket").agg(F.sum("_copies").alias("_size"))
+    earlier = Window.partitionBy(user).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select(F.col(user).alias("_user"), F.col("_bucket").alias("_of"),
+                          F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_start"))
+    inside = (Window.partitionBy(user, "_bucket").orderBy("_draw", *cols)
+              .rowsBetween(Window.unboundedPreceding, 0))
+    ends = distinct.withColumn("_end", F.sum("_copies").over(inside)).join(
+        starts, F.col(user).eqNullSafe(F.col("_user")) & (F.col("_bucket") == F.col("_of")))
+    # Copies are numbered first..last; the kept ones are the multiples of step.
+    last = F.col("_start") + F.col("_end") - 1
+    first = last - F.col("_copies") + 1
+    kept = F.floor(last / step) - F.floor((first - 1) / step)
+    return (ends.withColumn("_kept", kept).where("_kept > 0")
+            .withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "_kept"))).select(*cols))

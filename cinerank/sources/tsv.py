@@ -107,7 +107,7 @@ def read_tsv(spark: SparkSession, path: str, schema: T.StructType,
     key_field, value_field = schema.fields
     raw = spark.read.text(path)
     parts = F.split(F.col("value"), "\t", 2)
-    out = []
+    out, checks = [], F.lit(True)
     for i, field in enumerate((key_field, value_field)):
         text = F.coalesce(parts[i], F.lit("")) if i == 1 else parts[i]
         if on_special == "escape":
@@ -116,7 +116,8 @@ def read_tsv(spark: SparkSession, path: str, schema: T.StructType,
             out.append(text.alias(field.name))
         else:
             typed = text.try_cast(field.dataType)
-            out.append(F.when(typed.isNull(),
-                              F.raise_error(F.concat(F.lit(f"malformed {field.name}: "), text)))
-                       .otherwise(typed).alias(field.name))
-    return raw.select(*out)
+            failure = F.raise_error(F.concat(F.lit(f"malformed {field.name}: "), text))
+            checks &= F.when(typed.isNull(), failure.cast("boolean")).otherwise(F.lit(True))
+            out.append(typed.alias(field.name))
+    # A filter, so that the check runs whichever columns are read.
+    return raw.where(checks).select(*out)

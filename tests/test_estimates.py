@@ -7,7 +7,7 @@ import duckdb
 
 from cinerank.operators.sampling import sample_per_user
 from cinerank.plans import estimates
-from helpers import ratings_df
+from helpers import T0, ratings_df
 
 
 def test_distinct_rater_estimates_within_bounds(spark, data_root):
@@ -45,9 +45,10 @@ def test_sample_keeps_every_user_and_share(spark):
     rows = [(u, m, 3.0) for u in range(1, 30) for m in range(u * 7)]
     rows += [(5000, m, 4.0) for m in range(3000)]
     rows += [(7, 1, 3.0)] * 5                        # repeated rows
-    df = ratings_df(spark, rows)
-    for limit in (100_000, 1000):                    # exact path, then the Bernoulli path
-        got = sample_per_user(df, fraction=0.1, exact_limit=limit).collect()
+    rows += [(6000 + u, 1, 2.0) for u in range(20) for _ in range(60)]  # users of equal rows
+    df = ratings_df(spark, [(*r, T0) for r in rows])
+    for buckets in (1, 7, 1024):
+        got = sample_per_user(df, fraction=0.1, buckets=buckets).collect()
         per_user = {}
         for r in got:
             per_user[r["user_id"]] = per_user.get(r["user_id"], 0) + 1
@@ -56,7 +57,7 @@ def test_sample_keeps_every_user_and_share(spark):
             totals[r[0]] = totals.get(r[0], 0) + 1
         assert set(per_user) == set(totals)
         for user, n in totals.items():
-            assert abs(per_user[user] - 0.1 * n) <= 4 * math.sqrt(0.09 * n) + 1
+            assert per_user[user] == math.ceil(n / 10)
 
 
 def test_heavy_titles_cover_the_threshold(spark, data_root):

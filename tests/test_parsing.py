@@ -4,9 +4,10 @@ import math
 import os
 
 import duckdb
+import pytest
 
 from cinerank.operators.landing import (accepted_movies, accepted_ratings, classify_movie_lines,
-                                        classify_rating_lines, quarantined, strict_rating_rows)
+                                        classify_rating_lines, quarantined, strict_movie_rows, strict_rating_rows)
 from helpers import lines_df
 from line_rules import is_data_line, parse_movie, parse_rating
 
@@ -84,7 +85,6 @@ def test_given_tables_match_rules(spark, odd_dir, tiny_dir):
 
 
 def test_strict_parse_fails_on_malformed_and_passes_clean(spark):
-    import pytest
     with pytest.raises(Exception, match="malformed rating line"):
         strict_rating_rows(lines_df(spark, RATING_LINES)).collect()
     clean = {"c.csv": ["userId,movieId,rating,timestamp", "1,2,3.5,9", "", "3,4,NaN,1"]}
@@ -113,3 +113,21 @@ def test_generated_lines_match_rules(spark):
         exp_good, exp_bad = _expected(files, rule)
         assert good == exp_good
         assert bad == exp_bad
+
+
+def test_strict_parses_fail_whatever_is_read(spark):
+    bad = lines_df(spark, {"f.csv": ["header", "1,2,3.5,0", "x12,2,3.0,0"]})
+    for rows in (strict_rating_rows(bad), strict_movie_rows(bad)):
+        for query in (rows, rows.select("movie_id"), rows.groupBy("movie_id").count()):
+            with pytest.raises(Exception, match="malformed"):
+                query.collect()
+        with pytest.raises(Exception, match="malformed"):
+            rows.count()
+    movies = lines_df(spark, {"m.csv": ["header", '7,"A, B",x', "8"]})
+    assert [tuple(r) for r in strict_movie_rows(movies).orderBy("movie_id").collect()] == [(7, "A, B"), (8, "")]
+
+
+@pytest.mark.parametrize("end", ["\x85", "\u2028", "\u2029"])
+def test_line_terminators_do_not_end_a_number(spark, end):
+    lines = lines_df(spark, {"f.csv": ["header", f"1,2,3.5{end}", f"1,2{end},3.5", "1,2,3.5"]})
+    assert sorted(r["reason"] or "" for r in classify_rating_lines(lines).collect()) == ["", "bad_movie_id", "bad_rating"]

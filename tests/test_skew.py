@@ -98,10 +98,7 @@ def test_top_k_and_sample_under_skew(spark, skewed):
     counts = {}
     for u, *_ in skewed:
         counts[u] = counts.get(u, 0) + 1
-    for limit in (100_000, 500):            # exact path, then the row-level path for user 7
-        kept = {}
-        for r in sample_per_user(df, exact_limit=limit).collect():
-            kept[r["user_id"]] = kept.get(r["user_id"], 0) + 1
-        assert set(kept) == set(counts)
-        for u, n in counts.items():
-            assert abs(kept[u] - 0.1 * n) <= 4 * math.sqrt(0.09 * n) + 1
+    kept = {}
+    for r in sample_per_user(df).collect():
+        kept[r["user_id"]] = kept.get(r["user_id"], 0) + 1
+    assert kept == {u: math.ceil(n / 10) for u, n in counts.items()}
