@@ -22,7 +22,7 @@ from pyspark.sql.types import ArrayType, LongType
 
 from cinerank.llm.links import linked_groups
 from cinerank.llm.shingles import mix, shingle_set
-from cinerank.llm.tables import read_text_table, save_table
+from cinerank.llm.tables import read_text_table, save_table, small_or_shuffled
 
 SAMPLES, SKETCH_BITS = 256, 512
 # Closer sketches, for documents that the first comparison leaves in doubt.
@@ -133,7 +133,8 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     nodes = signed.where("id IS NOT NULL AND n_shingles > 0").dropDuplicates(["node"])
 
     def texts_of(ids: DataFrame) -> DataFrame:
-        return (rows.join(ids.withColumnRenamed("id", "node"), "node", "left_semi")
+        wanted = small_or_shuffled(save_table(ids.withColumnRenamed("id", "node"), "wanted"))
+        return (rows.join(wanted, "node", "left_semi")
                 .select("node", "text").dropDuplicates(["node"]))
 
     def refine(ids: DataFrame) -> DataFrame:

@@ -24,6 +24,16 @@ def save_table(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+# Keys that are sent to every task instead of moving the table they select
+# from: at most some 30 MB in memory.
+MOST_BROADCAST_KEYS = 500_000
+
+
+def small_or_shuffled(keys: DataFrame) -> DataFrame:
+    """``keys`` (a saved table of numbers), to be broadcast in a join if there are few."""
+    return F.broadcast(keys) if keys.count() <= MOST_BROADCAST_KEYS else keys
+
+
 def id_remainder(id_col: str, divisor: int) -> Column:
     """CRC-32 of an id's decimal text modulo ``divisor``: a stable data split."""
     return F.crc32(F.col(id_col).cast("string").cast("binary")) % divisor
