@@ -24,8 +24,8 @@ def components(edges: DataFrame) -> DataFrame:
     """
     links = save_table(edges.select("a", "b").union(edges.select("b", "a")).distinct(), "links")
     labels = links.groupBy(F.col("a").alias("id")).agg(F.min(F.least("a", "b")).alias("component"))
+    labels = save_table(labels, "labels")
     while True:
-        labels = save_table(labels.select("id", "component"), "labels")
         offers = (links.join(labels.select(F.col("id").alias("b"), "component"), "b")
                   .groupBy(F.col("a").alias("id")).agg(F.min("component").alias("offer")))
         ahead = labels.select(F.col("id").alias("component"), F.col("component").alias("jump"))
@@ -34,7 +34,18 @@ def components(edges: DataFrame) -> DataFrame:
             F.least("component", "jump", "offer").alias("component")), "labels")
         if stepped.where("component < before").isEmpty():
             return labels
-        labels = stepped
+        labels = stepped.select("id", "component")
+
+
+def joined_groups(groups: DataFrame, edges: DataFrame) -> DataFrame:
+    """``groups`` (id, component) after more links.  Each group stands in for its
+    members, so only the groups that the new links touch are walked through."""
+    for end in ("a", "b"):
+        edges = edges.join(groups.withColumnRenamed("id", end), end, "left").withColumn(
+            end, F.coalesce("component", end)).drop("component")
+    onto = components(edges).select(F.col("id").alias("component"), F.col("component").alias("wider"))
+    every = groups.union(onto.select("component", "component")).distinct()
+    return every.join(onto, "component", "left").select("id", F.coalesce("wider", "component").alias("component"))
 
 
 def linked_groups(items: DataFrame, alike: Callable[[Column, Column], Column],
@@ -81,4 +92,4 @@ def linked_groups(items: DataFrame, alike: Callable[[Column, Column], Column],
     across = left.join(right.hint("merge"), same)
     across = across.select(F.least("id", "other_id").alias("a"), F.greatest("id", "other_id").alias("b"))
     more = save_table(confirm(across), "found")
-    return groups if more.isEmpty() else components(found.union(more))
+    return groups if more.isEmpty() else joined_groups(groups, more)
