@@ -10,6 +10,7 @@ import pytest
 
 import corpus_pipeline
 from cinerank.llm import decontamination, line_dedup
+from cinerank.llm.links import joined_groups
 from cinerank.llm.near_duplicates import near_duplicate_groups
 from cinerank.llm.shingles import shingle_set
 
@@ -101,6 +102,24 @@ def test_slightly_changed_lines_count_as_repeats(spark):
     assert got == [" ".join(words), "", other]
 
 
+def test_line_hashes_take_the_majority_of_each_bit(spark):
+    draw = random.Random(4)
+    texts = [" ".join(f"w{draw.randrange(10**9)}" for _ in range(n)) for n in (5, 6, 64, 300, 17_000)]
+    rows = spark.createDataFrame([(i, i, t) for i, t in enumerate(texts)] * 2, "id long, doc long, text string")
+    got = {(r["id"], r["sim"]) for r in line_dedup.numbered_lines(rows).collect()}
+    hashes = rows.selectExpr("id", "transform(split(text, ' '), w -> xxhash64(w)) AS h").distinct()
+    want = {(r["id"], sum(1 << j for j in range(64) if 2 * sum(h >> j & 1 for h in r["h"]) > len(r["h"])))
+            for r in hashes.collect()}
+    assert {(i, sim % 2**64) for i, sim in got} == want
+
+
+def test_later_links_join_whole_groups(spark):
+    groups = spark.createDataFrame([(1, 1), (5, 1), (7, 7), (9, 7), (20, 20), (21, 20)], "id long, component long")
+    links = spark.createDataFrame([(5, 9), (3, 30), (9, 30)], "a long, b long")
+    got = {(r["id"], r["component"]) for r in joined_groups(groups, links).collect()}
+    assert got == {(i, 1) for i in (1, 3, 5, 7, 9, 30)} | {(20, 20), (21, 20)}
+
+
 @pytest.mark.parametrize("rows", [0, 30])
 def test_stages_keep_the_columns_of_documents(spark, tmp_path, rows):
     draw = random.Random(1)
