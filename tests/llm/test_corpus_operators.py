@@ -7,6 +7,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from cinerank.llm import decontamination, line_dedup
@@ -102,6 +103,15 @@ def test_slightly_changed_lines_count_as_repeats(spark):
     assert got == [" ".join(words), "", other]
 
 
+def test_lines_are_compared_by_characters(spark):
+    typos = "the quick brown fox jumps over the lazy dog near old rivers"
+    pairs = [("aaaa bbbb cccc dddd eeeee", "aaaa bbbb cccc dddd xxxxx", True),  # 5 of 25 differ
+             ("aaaa bbbb cccc dddd eeee", "aaaa bbbb cccc dddx xxxx", False),  # 5 of 24
+             (typos, typos.replace("quick", "quack").replace("lazy", "lazi").replace("old", "odd"), True)]
+    rows = spark.createDataFrame(pairs, "a string, b string, alike boolean")
+    assert rows.where(line_dedup.lines_alike(F.col("a"), F.col("b")) != F.col("alike")).count() == 0
+
+
 def test_line_hashes_take_the_majority_of_each_bit(spark):
     draw = random.Random(4)
     texts = [" ".join(f"w{draw.randrange(10**9)}" for _ in range(n)) for n in (5, 6, 64, 300, 17_000)]
