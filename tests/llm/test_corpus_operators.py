@@ -86,10 +86,10 @@ def test_repeated_lines_stay_once(spark):
     line = "the quick brown fox jumps over the lazy dog near the old river bank today"
     near = line.replace("today", "Today!")
     texts = [f"first line of its own kind here\n{line}", f"{near}\nOk.\nanother line that nobody else has written", line,
-             "Ok.\nOk.", None, ""]
+             "Ok.\n\nC#\n\nC\nC#", None, ""]
     docs = documents(spark, texts).withColumnRenamed("source", "numbers").withColumnRenamed("lang", "id")
     got = {r["doc_id"]: r["text"] for r in line_dedup.dedupe_lines(docs).collect()}
-    assert got == {0: texts[0], 1: "Ok.\nanother line that nobody else has written", 2: "", 3: "Ok.\nOk.", 4: None, 5: ""}
+    assert got == {0: texts[0], 1: "Ok.\nanother line that nobody else has written", 2: "", 3: "\nC#\n\nC", 4: None, 5: ""}
     assert line_dedup.dedupe_lines(docs).columns == docs.columns
 
 
