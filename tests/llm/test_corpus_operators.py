@@ -112,15 +112,29 @@ def test_lines_are_compared_by_characters(spark):
     assert rows.where(line_dedup.lines_alike(F.col("a"), F.col("b")) != F.col("alike")).count() == 0
 
 
-def test_line_hashes_take_the_majority_of_each_bit(spark):
-    draw = random.Random(4)
-    texts = [" ".join(f"w{draw.randrange(10**9)}" for _ in range(n)) for n in (5, 6, 64, 300, 17_000)]
-    rows = spark.createDataFrame([(i, i, t) for i, t in enumerate(texts)] * 2, "id long, doc long, text string")
-    got = {(r["id"], r["sim"]) for r in line_dedup.numbered_lines(rows).collect()}
-    hashes = rows.selectExpr("id", "transform(split(text, ' '), w -> xxhash64(w)) AS h").distinct()
-    want = {(r["id"], sum(1 << j for j in range(64) if 2 * sum(h >> j & 1 for h in r["h"]) > len(r["h"])))
-            for r in hashes.collect()}
-    assert {(i, sim % 2**64) for i, sim in got} == want
+def edits(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def test_changed_lines_of_10_to_50_words_are_found(spark):
+    draw = random.Random(12)
+    texts, alike = [], 0
+    for i in range(300):
+        words = ["".join(draw.choices("abcdefghijklmnop", k=draw.randint(2, 9))) for _ in range(draw.randint(10, 50))]
+        changed = list(words)
+        for at in draw.sample(range(len(words)), draw.randint(1, len(words) // 5)):
+            changed[at] = "".join(draw.choices("abcdefghijklmnop", k=len(words[at])))
+        pair = [" ".join(words), " ".join(changed)]
+        alike += 5 * edits(*pair) <= max(map(len, pair))
+        texts += pair
+    got = [r["text"] for r in line_dedup.dedupe_lines(documents(spark, texts)).orderBy("doc_id").collect()]
+    assert got[::2] == texts[::2]
+    assert alike > 200 and 0.98 * alike <= got[1::2].count("") <= alike
 
 
 def test_later_links_join_whole_groups(spark):
