@@ -15,8 +15,13 @@ from cinerank.llm.tables import read_text_table, save_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents without a language: null texts and texts without a letter."""
+    """Drop documents without a language: null texts and texts without a letter.
+
+    Without any labelled text no language can be told, but the same texts go.
+    """
     model = language_id.fit_language_model(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = language_id.identify_language(spark, model, F.col("text"))["lang"]
     return docs.where(found != language_id.UNDETERMINED)
 

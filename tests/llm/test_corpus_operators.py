@@ -158,3 +158,9 @@ def test_stages_keep_the_columns_of_documents(spark, tmp_path, rows):
         docs = stage(spark, docs, str(tmp_path))
         assert docs.columns == ["doc_id", "text", "lang", "source", "n_chars"]
     assert sorted(r["doc_id"] for r in corpus_pipeline.run(spark, str(tmp_path)).collect()) == list(range(rows))
+
+
+def test_documents_without_language_labels_stay(spark):
+    docs = documents(spark, ["some words", None, "12 !", "", "漢字"]).withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.known_language(spark, docs, "")
+    assert sorted(r["doc_id"] for r in kept.collect()) == [0, 4]
