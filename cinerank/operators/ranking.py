@@ -46,3 +46,12 @@ def global_row_number(df: DataFrame, order: list[Column], col: str = "row_number
     return (with_pid.join(F.broadcast(offset_df), "_pid")
             .withColumn(col, F.col("_offset") + (F.col("_pos") - first_pos) + 1)
             .drop("_pid", "_pos", "_offset"))
+
+
+def numbered_ids(df: DataFrame, col: str) -> DataFrame:
+    """(col, number): the distinct ids of ``col`` numbered from 1 in their order.
+
+    For libraries that take 32-bit ids only; up to 2^31 ids of any size fit.
+    """
+    return (global_row_number(df.select(col).where(F.col(col).isNotNull()).distinct(), [F.col(col)], "number")
+            .withColumn("number", F.col("number").cast("int")))

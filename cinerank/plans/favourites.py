@@ -34,7 +34,7 @@ from cinerank.operators.favourites import (attach_titles, catalogue_titles,
 from cinerank.session import new_run_dir
 from cinerank.sources import fs
 from cinerank.sources.tables import read_movies, read_ratings
-from cinerank.sources.tsv import read_tsv, write_tsv
+from cinerank.sources.tsv import is_complete_stage, read_tsv, write_tsv
 
 STAGES = ("top_movie", "joined", "top_title", "title_counts", "titles_by_count")
 
@@ -94,7 +94,7 @@ def run_favourite_stages(ratings: DataFrame, movies: DataFrame, out_dir: str,
     """Compute and save the stages up to ``until`` below ``out_dir``.
 
     Without ``resume`` the folder must not exist yet.  With ``resume``, each
-    stage already complete (committed with its success marker) is read back
+    stage already complete (sealed after its last file) is read back
     as it is; an incomplete stage folder left by a stopped run is moved
     aside, never read, and the stage is written once.  Titles holding tabs
     or line breaks are escaped (``on_special="escape"``) or refused
@@ -107,7 +107,7 @@ def run_favourite_stages(ratings: DataFrame, movies: DataFrame, out_dir: str,
     saved: dict[str, DataFrame] = {}
     for stage in STAGES[: STAGES.index(until) + 1]:
         path = _stage_path(out_dir, stage)
-        if not fs.is_complete(spark, path):
+        if not is_complete_stage(spark, path, STAGE_SCHEMAS[stage]):
             if fs.exists(spark, path):
                 fs.rename(spark, path, f"{path}.incomplete-{uuid.uuid4().hex[:12]}")
             write_tsv(plans[stage](saved), path, on_special=on_special)
@@ -117,7 +117,7 @@ def run_favourite_stages(ratings: DataFrame, movies: DataFrame, out_dir: str,
 
 def complete_stages(spark: SparkSession, out_dir: str) -> list[str]:
     """Names of the stages of ``out_dir`` that hold a committed result."""
-    return [s for s in STAGES if fs.is_complete(spark, _stage_path(out_dir, s))]
+    return [s for s in STAGES if is_complete_stage(spark, _stage_path(out_dir, s), STAGE_SCHEMAS[s])]
 
 
 def _ordered(df: DataFrame, stage: str) -> DataFrame:

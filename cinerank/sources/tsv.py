@@ -2,9 +2,9 @@
 
 A stage is a folder of text part files, one ``key<TAB>value`` line per row,
 written through a staging folder and renamed into place only after Spark
-commits it.  A stage folder therefore either holds a complete result (with
-Spark's success marker) or does not exist, and a failed write leaves the
-target untouched.
+commits it.  A seal that counts the files is written last, so a folder that a
+stopped rename or copy left half filled is never taken for a complete stage,
+and a failed write leaves the target untouched.
 
 Two ways of handling a value that holds a tab or a line break:
 
@@ -93,9 +93,20 @@ def write_tsv(df: DataFrame, path: str, on_special: str = "fail",
     except BaseException:
         fs.delete_own(spark, staging)
         raise
+    fs.seal(spark, path, stage_kind(df.columns))
     return path
 
 
+def stage_kind(columns: list[str]) -> str:
+    """What a stage's seal says that it holds."""
+    return f"tsv {' '.join(columns)}"
+
+
+def is_complete_stage(spark: SparkSession, path: str, schema: T.StructType) -> bool:
+    """Whether ``path`` is a whole stage of these columns."""
+    return fs.is_sealed(spark, path, stage_kind(schema.names))
+
+
 def read_tsv(spark: SparkSession, path: str, schema: T.StructType,
              on_special: str = "fail") -> DataFrame:
     """Read a two-column stage folder (every part file) with ``schema``.

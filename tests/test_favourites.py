@@ -103,6 +103,11 @@ def test_stages_are_written_in_order_and_refuse_existing_output(spark, inputs):
         run_favourite_stages(ratings, movies, out)
 
 
+def java_double(value):
+    """A rating as the landed files spell it."""
+    return str(value).replace("nan", "NaN").replace("inf", "Infinity")
+
+
 def test_csv_files_read_with_and_without_quotes(spark, tmp_path):
     from cinerank.sources.landed import read_movies_csv, read_ratings_csv
     (tmp_path / "m").mkdir()
@@ -110,7 +115,7 @@ def test_csv_files_read_with_and_without_quotes(spark, tmp_path):
     (tmp_path / "m" / "movies.csv").write_text("\n".join(MOVIE_LINES["movies.csv"]) + "\n")
     (tmp_path / "r" / "ratings.csv").write_text(
         "userId,movieId,rating,timestamp\n" + "\n".join(
-            f"{u},{m},{r},1" for u, m, r in RATINGS if r is not None) + "\n")
+            f"{u},{m},{java_double(r)},1" for u, m, r in RATINGS if r is not None) + "\n")
     decoded = dict(read_movies_csv(spark, str(tmp_path / "m")).collect())
     quoted = dict(read_movies_csv(spark, str(tmp_path / "m"), keep_quotes=True).collect())
     assert decoded[30] == 'Say "Hi" (2001)' and quoted[30] == '"Say ""Hi"" (2001)"'

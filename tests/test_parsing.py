@@ -8,6 +8,7 @@ import pytest
 
 from cinerank.operators.landing import (accepted_movies, accepted_ratings, classify_movie_lines,
                                         classify_rating_lines, quarantined, strict_movie_rows, strict_rating_rows)
+from cinerank.sources.landed import lines_of_files, read_landed_files
 from helpers import lines_df
 from line_rules import is_data_line, parse_movie, parse_rating
 
@@ -131,3 +132,18 @@ def test_strict_parses_fail_whatever_is_read(spark):
 def test_line_terminators_do_not_end_a_number(spark, end):
     lines = lines_df(spark, {"f.csv": ["header", f"1,2,3.5{end}", f"1,2{end},3.5", "1,2,3.5"]})
     assert sorted(r["reason"] or "" for r in classify_rating_lines(lines).collect()) == ["", "bad_movie_id", "bad_rating"]
+
+
+def test_files_with_a_byte_order_mark_or_odd_names_have_right_keys(spark, tmp_path):
+    texts = {"a b.csv": "\ufeffid,x\n1,é\n2,y\n", "c+d%20.csv": "\ufeffid\n1", "e.csv": "id\n1", "f.csv": "id\n1\n",
+             "g.csv": "\ufeffonly"}
+    want = []
+    for name, text in texts.items():
+        (tmp_path / name).write_bytes(text.encode())
+        offset = 0
+        for line in text.removesuffix("\n").split("\n"):
+            want.append((name, offset, line))
+            offset += len(line.encode()) + 1
+    assert sorted(map(tuple, read_landed_files(spark, str(tmp_path)).collect())) == sorted(want)
+    files = spark.read.format("binaryFile").load(str(tmp_path))
+    assert sorted(map(tuple, lines_of_files(files, str(tmp_path)).collect())) == sorted(want)
