@@ -6,9 +6,9 @@ of both, so texts are joined on their prefix n-grams alone.  Lengths, the places
 of the shared n-gram and the spread of all n-grams rule out most pairs that meet
 by chance.  The rest are verified on their whole sets, once for each pair.
 
-Texts of equal sets count as one.  Where many texts share an n-gram, each is
-first compared with the one that meets most others.  Only texts that this leaves
-in different groups are then compared with each other, so no group is spelled
+Texts of equal sets count as one.  Each text is first compared with one that is
+central to those around it.  Only texts that this leaves in different groups are
+then compared with each other, so no group is spelled
 out in pairs and no link is lost.
 """
 
@@ -20,13 +20,14 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinerank.llm.links import components, joined_groups
 from cinerank.llm.shingles import shingle_set
-from cinerank.llm.tables import read_text_table, save_table
+from cinerank.llm.tables import read_text_table, save_table, small_or_shuffled
 
 # How common an n-gram is, is counted in 2^20 counters (8 MB in every task) that
 # n-grams share by their hash.  Any fixed order gives the same result; a common
@@ -37,25 +38,34 @@ RANGE_BITS = 4
 
 
 def described(text: Column, words: int) -> Column:
-    """A struct of ``n`` n-grams, ``node`` (a hash of the set), ``ranges`` and ``counters``."""
-    @F.pandas_udf("n long, node long, ranges array<int>, counters array<int>")
+    """A struct of ``n`` n-grams, ``node`` (a hash of the set) and ``ranges``."""
+    @F.pandas_udf("n long, node long, ranges array<int>")
     def describe(texts: pd.Series) -> pd.DataFrame:
         rows = []
         for text in texts:
             grams = shingle_set(text, words)
-            rows.append((len(grams), xxhash.xxh3_64_intdigest(grams.tobytes()) - 2**63,
-                         np.bincount((grams >> np.uint64(64 - RANGE_BITS)).astype(np.int64), minlength=2**RANGE_BITS),
-                         (grams >> np.uint64(64 - COUNTER_BITS)).astype(np.int32)))
-        return pd.DataFrame(rows, columns=["n", "node", "ranges", "counters"])
+            ranges = np.bincount((grams >> np.uint64(64 - RANGE_BITS)).astype(np.int64), minlength=2**RANGE_BITS)
+            rows.append((len(grams), xxhash.xxh3_64_intdigest(grams.tobytes()) - 2**63, ranges))
+        return pd.DataFrame(rows, columns=["n", "node", "ranges"])
 
     return describe(text)
 
 
-def corpus_counts(counters: DataFrame) -> np.ndarray:
+def corpus_counts(texts: DataFrame, words: int) -> np.ndarray:
     """How many n-grams of all texts fall on each counter."""
-    found = counters.select(F.explode("counters").alias("c")).groupBy("c").agg(F.count(F.lit(1)).alias("n")).toPandas()
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(2**COUNTER_BITS, np.int64)
+        for batch in batches:
+            for text in batch[0]:
+                np.add.at(counts, shingle_set(text.as_py(), words) >> np.uint64(64 - COUNTER_BITS), 1)
+        used = np.flatnonzero(counts)
+        for start in range(0, len(used), 100_000):
+            some = used[start:start + 100_000]
+            yield pa.record_batch([pa.array(some), pa.array(counts[some])], ["c", "n"])
+
+    found = texts.select("text").mapInArrow(count, "c long, n long").groupBy("c").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(2**COUNTER_BITS, np.int64)
-    counts[found["c"].to_numpy(np.int64)] = found["n"]
+    counts[found["c"].to_numpy()] = found["n"].to_numpy()
     return counts
 
 
@@ -114,14 +124,16 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     rows = rows.withColumn("doc", F.xxhash64("text"))
     described_rows = save_table(rows.select("id", "doc", described(F.col("text"), words).alias("s"))
                                 .select("id", "doc", "s.*"), "described")
-    counts = corpus_counts(described_rows)
+    counts = corpus_counts(rows, words)
     linkable = described_rows.where("id IS NOT NULL AND n > 0")
     # One text stands for all of the same set.
     nodes = save_table(linkable.groupBy("node").agg(F.min(F.struct("id", "doc", "n", "ranges")).alias("s"))
                        .select("node", "s.*"), "nodes")
 
     grams = rare_prefix(docs.sparkSession, F.col("text"), words, least, counts)
-    prefixes = rows.join(nodes.select("id", "doc", "node", "n"), ["id", "doc"]).select("node", "n", grams.alias("grams"))
+    # Joined after the texts have shrunk to prefixes, which move more cheaply.
+    prefixes = rows.select("id", "doc", grams.alias("grams")).join(
+        nodes.select("id", "doc", "node", "n"), ["id", "doc"])
     prefixes = save_table(prefixes.select("node", "n", F.posexplode("grams").alias("place", "gram")), "prefixes")
     sizes = prefixes.groupBy("gram").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     meeting = save_table(prefixes.join(sizes, "gram"), "meeting")
@@ -139,17 +151,20 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         most = F.aggregate(F.zip_with("ranges_a", "ranges_b", lambda a, b: F.least(a, b)), F.lit(0), lambda total, x: total + x)
         pairs = save_table(pairs.where(enough_shared(most, F.col("n_a"), F.col("n_b"), least)).select("a", "b"), "pairs")
         wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-        wanted = save_table(nodes.join(wanted, "node").select("id", "doc", "node"), "wanted")
+        wanted = small_or_shuffled(save_table(nodes.join(wanted, "node").select("id", "doc", "node"), "wanted"))
         texts = save_table(rows.join(wanted, ["id", "doc"]).select("node", "text").dropDuplicates(["node"]), "texts")
         for end in "ab":
             pairs = pairs.join(texts.select(F.col("node").alias(end), F.col("text").alias(f"text_{end}")), end)
         return pairs.where(alike(F.col("text_a"), F.col("text_b"), words, least)).select("a", "b")
 
-    met = meeting.groupBy("node").agg(F.sum("size").alias("met"))
-    central = (meeting.join(met, "node").groupBy("gram")
-               .agg(F.max_by(F.struct("node", "n", "place"), F.struct("met", "node")).alias("c"))
+    # A text that others are copied from has few n-grams of its own, so those that
+    # it shares stand early.  Each text is compared with the one that is central
+    # to most of its n-grams.
+    central = (meeting.groupBy("gram").agg(F.min(F.struct("place", "node", "n")).alias("c"))
                .select("gram", *[F.col(f"c.{c}").alias(f"c_{c}") for c in ("node", "n", "place")]))
-    first = meeting.join(central, "gram").where((F.col("node") != F.col("c_node")) & may_link("c_"))
+    first = (meeting.join(central, "gram").where((F.col("node") != F.col("c_node")) & may_link("c_"))
+             .groupBy("node", "c_node").agg(F.count(F.lit(1)).alias("common"))
+             .groupBy("node").agg(F.max_by("c_node", F.struct("common", "c_node")).alias("c_node")))
     links = save_table(verified(first.select(F.least("node", "c_node").alias("a"),
                                              F.greatest("node", "c_node").alias("b")).distinct()), "found")
     groups = components(links)
