@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cinerank.llm.tables import read_text_table, save_table
+from cinerank.llm.tables import read_text_table, save_table, small_or_shuffled
 
 BUCKET_BYTES = 16 * 1024 * 1024
 
@@ -54,7 +54,7 @@ def shuffle_into_shards(docs: DataFrame, shards: int, key_col: str = "doc_id", t
     sizes = written.groupBy("shard", "bucket").agg(F.count(F.lit(1)).alias("n"))
     before = Window.partitionBy("shard").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select("shard", "bucket", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
-    return written.join(starts, ["shard", "bucket"]).select(
+    return written.join(small_or_shuffled(save_table(starts, "starts")), ["shard", "bucket"]).select(
         "key", "text", "shard", (F.col("start") + F.col("place")).alias("slot"))
 
 
