@@ -21,7 +21,6 @@ import regex
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from cinerank.llm.tables import read_text_table
 
@@ -35,7 +34,7 @@ SPACED = re.compile(r" ?[^ ]+")
 PIECES_AT_ONCE = 200_000
 # A worker forgets the pieces it has encoded when it remembers this many.  It
 # only encodes them again; results do not change.
-REMEMBERED_PIECES = 1_200_000
+REMEMBERED_PIECES = 400_000
 
 
 class PerfectHash:
@@ -197,10 +196,25 @@ def decode_ids(spark: SparkSession, codec: BytePairCodec, ids: Column) -> Column
     return decode(ids)
 
 
-@F.pandas_udf(StringType())
-def ids_sha256(arrays: pd.Series) -> pd.Series:
-    """SHA-256 of token ids written as little-endian unsigned 32-bit integers."""
-    return arrays.map(lambda x: hashlib.sha256(np.asarray(x, "<u4").tobytes()).hexdigest())
+def round_trip(spark: SparkSession, codec: BytePairCodec, text: Column) -> Column:
+    """A struct of ``n_tokens``, ``ids_sha256`` and ``decoded_sha256``.
+
+    The text is encoded and its ids decoded in one step, so that neither ids nor
+    bytes leave the task's memory.  The first digest is of the ids as
+    little-endian unsigned 32-bit integers.
+    """
+    shared = spark.sparkContext.broadcast(codec)
+
+    @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
+    def digest(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for batch in texts:
+            rows = []
+            for ids in map(shared.value.encode, batch):
+                rows.append((len(ids), hashlib.sha256(ids.astype("<u4").tobytes()).hexdigest(),
+                             hashlib.sha256(shared.value.decode(ids.tolist())).hexdigest()))
+            yield pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return digest(text)
 
 
 def load_codec(tokenizer_dir: str | None = None) -> BytePairCodec:
@@ -213,7 +227,4 @@ def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encode every document, decode the ids, and digest both for comparison."""
     codec = load_codec()
     docs = read_text_table(spark, tables_dir, "documents")
-    encoded = docs.select("doc_id", encode_text(spark, codec, F.col("text")).alias("ids"))
-    return encoded.select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"), ids_sha256("ids").alias("ids_sha256"),
-        F.sha2(decode_ids(spark, codec, F.col("ids")), 256).alias("decoded_sha256"))
+    return docs.select("doc_id", round_trip(spark, codec, F.col("text")).alias("trip")).select("doc_id", "trip.*")
