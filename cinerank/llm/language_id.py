@@ -7,7 +7,6 @@ longest size of which any n-gram is known decides, down to single letters.
 
 from __future__ import annotations
 
-import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -15,6 +14,7 @@ from itertools import chain
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +23,7 @@ from cinerank.operators.ranking import top_k_per_group
 
 UNDETERMINED = "und"
 LONGEST_GRAM = 4
-LETTERS = re.compile(r"[^\W\d_]+")
+LETTERS = regex.compile(r"\p{L}+")
 # A worker forgets the words it has scored when it remembers this many.  It
 # only scores them again; results do not change.
 REMEMBERED_WORDS = 1_000_000
