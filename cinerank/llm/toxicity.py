@@ -124,7 +124,12 @@ def learn_terms(labelled: DataFrame, max_terms: int) -> list[str]:
 
 
 def fit_weights(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Logistic regression by Newton's method, with a small ridge."""
+    """Logistic regression by Newton's method, with a small ridge.
+
+    One clean text without hits is always assumed, so that texts score low
+    where there is nothing to learn from.
+    """
+    features, labels = np.vstack([features, np.zeros(features.shape[1])]), np.append(labels, 0)
     x = np.column_stack([np.ones(len(features)), features])
     weights, ridge = np.zeros(x.shape[1]), np.diag([1e-3] + [0.1] * features.shape[1])
     for _ in range(50):
@@ -141,7 +146,7 @@ def fit_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "
                  max_terms: int = 2_000) -> ToxicityModel:
     """Learn from labelled rows, which the caller bounds; see ``labelled_sample``.
 
-    Without any toxic row every text scores close to 0.
+    Without any toxic row, or without any row, every text scores close to 0.
     """
     rows = save_table(labelled.select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("toxic"))
                       .dropna(), "labelled")
