@@ -4,8 +4,10 @@ MinHash compares sets of like size, but a test item is far smaller than a
 document.  So items are partitioned by size, and documents are cut into
 overlapping windows of twice the upper size of a partition.  An item that a
 document contains lies whole in some window and shares a large part of it, so
-one of the window's MinHash values equals the item's.  Such candidates are
-verified by exact containment of the item's shingles in the whole document.
+one of the window's MinHash values equals the item's.  Items of very few
+shingles share too little of any window and are looked up by each shingle.  All
+candidates are verified by exact containment of the item's shingles in the
+whole document.
 """
 
 from __future__ import annotations
@@ -19,11 +21,13 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinerank.llm.shingles import shingle_set, shingles_in_order
+from cinerank.llm.shingles import shingle_set, shingles_in_order, word_hashes
 from cinerank.llm.tables import read_text_table
 
 SHINGLE_WORDS = 5
-# An item shares at least 0.19 of its window, so 48 values miss it once in 25,000.
+# Items of up to this many shingles are looked up by each of them.  A larger one
+# shares at least 0.19 of its window, so 48 values miss it once in 25,000.
+FEW_SHINGLES = 3
 SAMPLES = 48
 SMALLEST_WINDOW = 8
 FILTER_BITS = 20
@@ -84,25 +88,35 @@ class ItemIndex:
     def __init__(self, items: list[tuple[int, str]], containment: float):
         self.ids, self.containment = [i for i, _ in items], containment
         self.sets = [shingle_set(text, SHINGLE_WORDS) for _, text in items]
+        # An item of fewer words than a shingle is one run of just those words.
+        self.widths = [min(SHINGLE_WORDS, len(word_hashes(text))) for _, text in items]
+        self.few: dict[int, dict[int, list[int]]] = defaultdict(lambda: defaultdict(list))
         classes = defaultdict(list)
         for number, found in enumerate(self.sets):
-            if len(found):
+            if len(found) <= FEW_SHINGLES:
+                for shingle in found.tolist():
+                    self.few[self.widths[number]][shingle].append(number)
+            else:
                 classes[max(0, (len(found) - 1).bit_length() - 3)].append(number)
         self.classes = {c: SizePartition.build(of, [self.sets[i] for i in of])
                         for c, of in sorted(classes.items())}
+        self.few = {width: (np.array(list(of), np.uint64), list(of.values())) for width, of in self.few.items()}
 
     def search(self, text: str | None) -> tuple[list[int], list[float]]:
         """Ids of the items that the text contains, and the share of each."""
         shingles = shingles_in_order(text, SHINGLE_WORDS)
-        if not len(shingles) or not self.classes:
+        if not len(shingles):
             return [], []
-        minima, found = block_minima(shingles, SMALLEST_WINDOW), set()
-        for c in range(max(self.classes) + 1):
+        runs = {n: shingles_in_order(text, n) for n in self.few} | {SHINGLE_WORDS: shingles}
+        found = {number for n, (keys, numbers) in self.few.items()
+                 for i in np.flatnonzero(np.isin(keys, runs[n])) for number in numbers[i]}
+        minima = block_minima(shingles, SMALLEST_WINDOW)
+        for c in range(max(self.classes, default=-1) + 1):
             if c in self.classes:
                 found |= self.classes[c].candidates(joined(minima))
             # Two blocks of this size class make one of the next.
             minima = np.minimum(minima[:, ::2], np.append(minima, minima[:, -1:], axis=1)[:, 1::2])
-        shares = {n: np.isin(self.sets[n], shingles).mean() for n in sorted(found)}
+        shares = {n: np.isin(self.sets[n], runs[self.widths[n]]).mean() for n in sorted(found)}
         kept = [n for n, share in shares.items() if share >= self.containment]
         return [self.ids[n] for n in kept], [float(shares[n]) for n in kept]
 
@@ -124,7 +138,7 @@ def contained_items(spark: SparkSession, index: ItemIndex, text: Column) -> Colu
     """A struct of arrays: ``items`` that the text contains and their ``shares``.
 
     Items and texts without words contain nothing and are contained nowhere.
-    An item of fewer words than a shingle matches only a text of just its words.
+    An item of fewer words than a shingle is contained where they stand in a row.
     """
     shared = spark.sparkContext.broadcast(index)
 

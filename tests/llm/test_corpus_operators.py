@@ -82,6 +82,23 @@ def test_items_are_found_wherever_a_document_holds_them(spark):
     assert kept.count() == sum(not index.search(t)[0] for t in texts)
 
 
+def test_short_items_are_found_inside_longer_texts():
+    draw = random.Random(6)
+    items = [prose(draw, n) for n in range(1, 11) for _ in range(30)] + ["same same same same same same"]
+    texts = [f"{prose(draw, draw.randrange(80))} {item} {prose(draw, draw.randrange(80))}" for item in items]
+    texts += [" ".join(item.split()[:-1]) for item in items] + [f"x{item}y" for item in items]
+    index = decontamination.ItemIndex(list(enumerate(items)), 1.0)
+    for text in texts:
+        words = text.split()
+        runs = {tuple(words[i:i + n]) for n in range(1, 6) for i in range(len(words) - n + 1)}
+
+        def inside(item, runs=runs):
+            n = min(5, len(item))
+            return all(tuple(item[i:i + n]) in runs for i in range(len(item) - n + 1))
+
+        assert index.search(text)[0] == [i for i, item in enumerate(items) if inside(item.split())]
+
+
 def test_repeated_lines_stay_once(spark):
     line = "the quick brown fox jumps over the lazy dog near the old river bank today"
     near = line.replace("today", "Today!")
