@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from cinerank.llm.tables import read_text_table
 
 # Elements whose text never shows, or is no text of the page.
-HIDDEN = ("script", "style", "head", "noscript", "template", "svg", "iframe", "object", "textarea",
+HIDDEN = ("script", "style", "noscript", "template", "svg", "iframe", "object", "textarea",
           "select", "button", "title", "canvas", "math", "audio", "video")
 FURNITURE = {"nav", "footer", "aside", "form", "dialog", "menu"}
 ARTICLE = {"article", "main"}
@@ -28,6 +28,12 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "
           "i", "img", "input", "ins", "kbd", "label", "mark", "q", "rp", "rt", "ruby", "s", "samp",
           "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 EMPTY = {"br", "hr", "img", "input", "link", "meta", "wbr", "source", "track", "area", "base", "col", "embed"}
+# Elements whose end tag may be left out: the start of a like one ends them, unless
+# an element that can hold another list or table lies between.
+LISTS, CELLS = {"ul", "ol", "menu", "dl"}, {"td", "th", "caption"}
+PARTS = ({"li"}, LISTS | CELLS), ({"dt", "dd"}, LISTS | CELLS), (CELLS, {"tr", "table"}), (
+    {"tr"}, {"table"}), ({"thead", "tbody", "tfoot"}, {"table"})
+ENDS = {tag: (alike, within) for alike, within in PARTS for tag in alike}
 # Class, id and role words that mark page furniture.
 FURNITURE_NAMES = re.compile(
     r"(?<![a-z])(?:ads?|adverts?|advertisements?|advertising|sponsor(?:ed)?|promo(?:tion)?|banner|cookies?|consent|"
@@ -35,13 +41,14 @@ FURNITURE_NAMES = re.compile(
     r"breadcrumbs?|pagination|pager|footer|masthead|site-header|page-header|topbar|toolbar|share|sharing|social|"
     r"related|recommended|comments?|commentlist|disqus|respond|replies|complementary|contentinfo|search|login)"
     r"(?![a-z])")
-MARKUP = re.compile(r"<!--.*?(?:-->|$)|<(?P<hidden>" + "|".join(HIDDEN) + r")\b[^>]*>.*?(?:</(?P=hidden)\s*>|$)"
+MARKUP = re.compile(r"<!--.*?(?:-->|$)|<(?P<hidden>" + "|".join(HIDDEN) + r")\b[^>]*(?<!/)>.*?(?:</(?P=hidden)\s*>|$)"
                     r"|<[!?][^>]*>|<(?P<end>/?)(?P<tag>[a-z][a-z0-9-]*)(?P<rest>(?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>",
                     re.IGNORECASE | re.DOTALL)
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 
 WINDOW = 3
-# Summed length at which a window of lines surges, on pages without an article element.
+# Summed length at which a window of lines surges, on pages without an article
+# element.  If no window gets there, the longest one makes the surge.
 SURGE = 80
 
 
@@ -50,7 +57,18 @@ def is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
         return True
     if tag in ARTICLE or tag in ("body", "html") or "=" not in attributes:
         return False
-    return any(FURNITURE_NAMES.search("".join(n).lower().replace("_", "-")) for n in NAMES.findall(attributes))
+    names = ["".join(n).lower().replace("_", "-") for n in NAMES.findall(attributes)]
+    return any(FURNITURE_NAMES.search(n) or "header" in n.split() and not in_article for n in names)
+
+
+def leave(stack: list[tuple[str, bool, bool]], tags: set[str], within: set[str]) -> None:
+    """Close the innermost open element of ``tags``, unless one of ``within`` is further in."""
+    for i in range(len(stack) - 1, 0, -1):
+        if stack[i][0] in tags:
+            del stack[i:]
+        elif stack[i][0] not in within:
+            continue
+        return
 
 
 def text_lines(page: str) -> Iterator[tuple[str, int, bool]]:
@@ -78,18 +96,19 @@ def text_lines(page: str) -> Iterator[tuple[str, int, bool]]:
                 yield from flush()
                 parts, linked = [], 0
             continue
-        _, skipped, in_article = stack[-1]
+        if tag in HIDDEN:
+            continue  # closed in itself, or the end of one that is
         if tag not in INLINE:
             yield from flush()
             parts, linked, in_link = [], 0, False
         if m["end"]:
-            for i in range(len(stack) - 1, 0, -1):
-                if stack[i][0] == tag:
-                    del stack[i:]
-                    break
-        elif tag in ("p", "li", "tr", "td", "th", "dt", "dd", "option") and not m["rest"].strip():
-            continue  # often left open, and never furniture by themselves
+            leave(stack, {tag}, ENDS[tag][1] if tag in ENDS else set() if tag == "table" else CELLS)
         elif tag not in INLINE or tag == "span":
+            if tag != "span" and next(open_tag for open_tag, _, _ in reversed(stack) if open_tag != "span") == "p":
+                leave(stack, {"p"}, set())
+            if tag in ENDS:
+                leave(stack, *ENDS[tag])
+            _, skipped, in_article = stack[-1]
             stack.append((tag, skipped or is_furniture(tag, m["rest"], in_article),
                           in_article or tag in ARTICLE))
     if not stack[-1][1]:
@@ -107,6 +126,7 @@ def main_text(page: str | None) -> str:
         lines, surge = [(text, length) for text, length, _ in lines], SURGE
     lengths = [length for _, length in lines]
     sums = [sum(lengths[i:i + WINDOW]) for i in range(len(lines))]
+    surge = min(surge, max(sums, default=0))
     kept, i = [], 0
     while i < len(lines):
         if sums[i] < surge or not lengths[i]:

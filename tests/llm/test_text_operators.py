@@ -54,7 +54,7 @@ def test_language_backs_off_to_letters_and_rejects_text_without_any(spark):
     assert scorer.identify("the garden")[0] == "en"
     assert scorer.identify("gartenhaus")[0] == "de"  # an unseen word
     assert scorer.identify("漢字")[0] in ("de", "en")
-    assert [scorer.identify(t) for t in (None, "", "12 !")] == [("und", 0.0)] * 3
+    assert [scorer.identify(t) for t in (None, "", "12 !", "½ ² ①")] == [("und", 0.0)] * 4
     nothing = language_id.fit_language_model(spark.createDataFrame([], "text string, lang string"))
     assert language_id.TextScorer(nothing).identify("word") == ("und", 0.0)
 
@@ -118,6 +118,12 @@ def test_toxicity_weighs_misspellings_and_quotations():
     assert model.features(None) == model.features("a clean text") == [0, 0, 0]
 
 
+@pytest.mark.parametrize("rows", [[], [("a clean text", 0)], [(None, 1), ("a text", None)]])
+def test_texts_score_low_without_toxic_labels(spark, rows):
+    model = toxicity.fit_toxicity(spark.createDataFrame(rows, "text string, toxic int"))
+    assert all(0 <= model.score(t) < 0.1 for t in ("a clean text", "", None))
+
+
 def test_automaton_accepts_exactly_one_edit():
     lexicon = toxicity.Lexicon(["snarfer"])
     for word, near in {"snarfer": True, "snarfr": True, "snarrfer": True, "snbrfer": True, "xsnarfer": True,
@@ -153,5 +159,22 @@ def test_main_text_keeps_the_article_only():
     assert main_text(None) == main_text("") == main_text("<nav>x</nav>") == ""
 
 
+LONG = "This paragraph belongs to the article and is long enough to make the text surge on its own."
+
+
+@pytest.mark.parametrize("page, text", [
+    (f"<html><head><title>T</title><meta charset=utf-8><body><p>{LONG}</body>", LONG),
+    (f"<p>{LONG}</p><svg class='menu'/><p>Text after a picture.", f"{LONG}\nText after a picture."),
+    (f"<div class='header'>Name of the site</div><p>{LONG}</p>", LONG),
+    (f"<article><div class='header'>Headline</div><p>{LONG}</p></article>", f"Headline\n{LONG}"),
+    (f"<p>{LONG}</p><ul><li class=ad>Buy<ul><li>this</li></ul>now</li><li>item</li></ul>", f"{LONG}\nitem"),
+    (f"<p>{LONG}<table><tr class=ad><td>Buy<table><tr><td>this</table>now<tr><td>cell</table>", f"{LONG}\ncell"),
+    (f"<p class=ad>Buy this now<p>{LONG}", LONG),
+    ("<nav>Home</nav><p>A short article.</p><footer>End</footer>", "A short article."),
+])
+def test_main_text_of_loosely_written_pages(page, text):
+    assert main_text(page) == text
+
+
 def test_tokenizer_folder_is_set():
     assert os.environ["TOKENIZER_DIR"]
