@@ -6,12 +6,13 @@ across tasks, so memory per movie stays constant however many rows it has.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinerank.functions.ratings import is_eligible
-from cinerank.operators.favourites import (attach_titles, catalogue_titles, count_by_title,
-                                           favourite_movies)
+from cinerank.operators.favourites import attach_titles, catalogue_titles, favourite_movies
 from cinerank.operators.sampling import sample_per_user
 from cinerank.sources.tables import read_movies, read_ratings
 
@@ -41,20 +42,29 @@ def approx_rating_quantiles_per_movie(spark: SparkSession, tables_dir: str) -> D
                     F.col("q")[1].alias("p90_rating")))
 
 
-def approx_heavy_favourite_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Titles favoured by at least one in a thousand titled users.
+def heavy_values(df: DataFrame, col: str, share: float) -> DataFrame:
+    """(value, est_count) of the values that make up at least ``share`` of the rows.
 
-    The per-title counts are an ordinary grouped count (combined per task
-    before the shuffle, spilling when large), and the threshold comes from
-    their total; the counts reported are therefore exact, which is within
-    any allowed error.
+    Every task keeps a frequent-items sketch of fixed size, and the sketches are
+    merged, so memory does not grow with the number of different values.  Counts
+    are at most a quarter of ``share * rows`` off.  Every value that reaches
+    ``share`` is found; one with less than half of it never is.  NULL is no value.
     """
-    catalogue = catalogue_titles(read_movies(spark, tables_dir))
-    counts = count_by_title(attach_titles(favourite_movies(read_ratings(spark, tables_dir)),
-                                          catalogue))
-    total = counts.agg(F.sum("user_count")).first()[0] or 0
-    return (counts.where(F.col("user_count") >= F.lit(HEAVY_SHARE * total))
-            .select("title", F.col("user_count").alias("est_user_count")))
+    # A sketch that tracks m values is at most 3.5 / m of all rows off.
+    tracked = math.ceil(14 / share)
+    most = math.ceil(2 / share)
+    sketch = F.call_function("approx_top_k", F.col(col), F.lit(most), F.lit(tracked))
+    found = df.where(F.col(col).isNotNull()).agg(F.count(F.lit(1)).alias("total"), sketch.alias("top"))
+    return (found.select("total", F.explode("top").alias("t"))
+            .where(F.col("t.count") >= 0.75 * share * F.col("total"))
+            .select(F.col("t.item").alias("value"), F.col("t.count").alias("est_count")))
+
+
+def approx_heavy_favourite_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Titles favoured by at least one in a thousand titled users, with estimated counts."""
+    titled = attach_titles(favourite_movies(read_ratings(spark, tables_dir)),
+                           catalogue_titles(read_movies(spark, tables_dir)))
+    return heavy_values(titled, "title", HEAVY_SHARE).toDF("title", "est_user_count")
 
 
 def sample_ratings_per_user(spark: SparkSession, tables_dir: str) -> DataFrame:

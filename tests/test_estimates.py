@@ -75,3 +75,17 @@ def test_heavy_titles_cover_the_threshold(spark, data_root):
     for title, est in got.items():
         assert exact[title] >= 0.0005 * total
         assert abs(est - exact[title]) <= 0.0005 * total
+
+
+def test_heavy_values_of_many_rare_ones(spark):
+    # 300,000 values seen once, and value k of 40 seen 100 * k times, over several tasks.
+    rows = (spark.range(300_000, numPartitions=7).selectExpr("concat('rare ', id) AS v")
+            .union(spark.range(1, 41).selectExpr("explode(array_repeat(concat('k', id), int(100 * id))) AS v")
+                   .repartition(5)).union(spark.sql("SELECT CAST(NULL AS string)")))
+    total, share = 300_000 + 100 * 820, 0.004
+    got = dict(estimates.heavy_values(rows, "v", share).collect())
+    exact = {f"k{k}": 100 * k for k in range(1, 41)}
+    assert {v for v, n in exact.items() if n >= share * total} <= set(got)
+    assert all(exact.get(v, 1) >= share * total / 2 for v in got)
+    assert all(abs(n - exact[v]) <= share * total / 4 for v, n in got.items())
+    assert estimates.heavy_values(rows.limit(0), "v", share).collect() == []
