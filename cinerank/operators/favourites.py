@@ -111,28 +111,34 @@ def count_by_title(top_title: DataFrame, title: str = "title") -> DataFrame:
     return top_title.groupBy(title).agg(F.count(F.lit(1)).alias("user_count"))
 
 
-# Titles are pre-joined in chunks sharing this many leading characters.
-# The prefix order agrees with byte order, so chunks concatenate in order.
-LISTING_PREFIX_CHARS = 4
+# Titles are pre-joined in chunks of at most 2 to this power.
+LISTING_CHUNK_BITS = 13
+
+
+def title_chunks(title_counts: DataFrame, separator: str = TITLE_LIST_SEPARATOR) -> DataFrame:
+    """(user_count, chunk, text): runs of neighbouring titles of one count, joined.
+
+    Chunk numbers follow the byte order of the titles.  They come from each
+    row's place in the sorted table, so no chunk is larger than the others
+    however many titles start alike.
+    """
+    # After the sort, the id rises with the order; its low bits are the place in the task.
+    placed = title_counts.orderBy("user_count", "title").select(
+        "user_count", "title",
+        F.shiftright(F.monotonically_increasing_id(), LISTING_CHUNK_BITS).alias("chunk"))
+    return (placed.groupBy("user_count", "chunk")
+            .agg(F.array_join(F.sort_array(F.collect_list("title")), separator).alias("text")))
 
 
 def list_titles_by_count(title_counts: DataFrame,
                          separator: str = TITLE_LIST_SEPARATOR) -> DataFrame:
     """One row per user count with that count's titles in byte order.
 
-    The sort and concatenation run in two stages: first per (count, title
-    prefix) chunk, spread over the cluster, then per count over the already
-    joined chunks.  The final row of the largest bucket is as big as the
-    output requires, but no task sorts the whole bucket's titles.
+    Titles are first joined in chunks spread over the cluster, then the chunks
+    per count.  The final row of the largest bucket is as big as the output
+    requires, but no task sorts the whole bucket's titles.
     """
-    prefix = F.substring("title", 1, LISTING_PREFIX_CHARS)
-    chunks = (title_counts
-              .groupBy("user_count", prefix.alias("prefix"))
-              .agg(F.array_join(F.sort_array(F.collect_list("title")), separator)
-                   .alias("chunk")))
-    return (chunks
+    return (title_chunks(title_counts, separator)
             .groupBy("user_count")
-            .agg(F.sort_array(F.collect_list(F.struct("prefix", "chunk"))).alias("parts"))
-            .select("user_count",
-                    F.array_join(F.transform("parts", lambda p: p["chunk"]), separator)
-                    .alias("titles")))
+            .agg(F.sort_array(F.collect_list(F.struct("chunk", "text"))).alias("parts"))
+            .select("user_count", F.array_join(F.col("parts.text"), separator).alias("titles")))

@@ -2,8 +2,9 @@
 
 import pytest
 
-from cinerank.operators.favourites import (attach_titles, catalogue_titles, count_by_title,
-                                           favourite_movies, list_titles_by_count)
+from cinerank.operators.favourites import (LISTING_CHUNK_BITS, attach_titles, catalogue_titles,
+                                           count_by_title, favourite_movies, list_titles_by_count,
+                                           title_chunks)
 from cinerank.operators.landing import accepted_movies, classify_movie_lines
 from cinerank.plans.favourites import run_favourite_stages, titles_by_count_from
 from cinerank.session import new_run_dir
@@ -74,13 +75,21 @@ def test_quoted_spelling(spark, inputs):
         (3, '"Harbor, The (1995)"')]
 
 
-def test_listing_orders_by_bytes_across_prefix_chunks(spark):
+def test_listing_orders_by_bytes(spark):
     titles = ["ab", "abcd", "abcde", "abd", "Z", "", "é", "e", "ABCDZ", "abcdz"]
     counts = spark.createDataFrame([(t, 1) for t in titles], "title string, user_count long")
     (row,) = list_titles_by_count(counts).collect()
     assert row["titles"] == " | ".join(sorted(titles, key=lambda t: t.encode("utf-8")))
 
 
+def test_titles_that_start_alike_are_joined_in_many_chunks(spark):
+    counts = spark.range(40_000).selectExpr("concat('The ', lpad(id, 6, '0')) AS title", "1L AS user_count")
+    chunks = [r["text"].count(" | ") + 1 for r in title_chunks(counts).collect()]
+    assert sum(chunks) == 40_000 and max(chunks) <= 2 ** LISTING_CHUNK_BITS
+    (row,) = list_titles_by_count(counts.repartition(5)).collect()
+    assert row["titles"] == " | ".join(f"The {i:06}" for i in range(40_000))
+
+
 def test_result_ignores_input_order(spark, inputs):
     ratings, movies = inputs
     base = sorted(titles_by_count_from(ratings, movies).collect())
