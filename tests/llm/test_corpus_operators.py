@@ -154,6 +154,32 @@ def test_changed_lines_of_10_to_50_words_are_found(spark):
     assert alike > 200 and 0.98 * alike <= got[1::2].count("") <= alike
 
 
+def test_lines_with_typos_in_many_words_are_found(spark):
+    """One letter changes in 40 % of the words; the texts are made up."""
+    draw = random.Random(13)
+    texts = []
+    for _ in range(300):
+        words = ["".join(draw.choices("abcdefghijklmnop", k=draw.randint(3, 11))) for _ in range(draw.randint(10, 50))]
+        texts += [" ".join(words), " ".join(w[:-1] + "z" if draw.random() < 0.4 else w for w in words)]
+    got = [r["text"] for r in line_dedup.dedupe_lines(documents(spark, texts)).orderBy("doc_id").collect()]
+    assert got[::2] == texts[::2]
+    assert got[1::2].count("") >= 0.8 * 300
+
+
+def test_changed_lines_without_spaces_are_found(spark):
+    draw = random.Random(14)
+    texts = []
+    for _ in range(100):
+        line = [chr(draw.randint(0x4E00, 0x5E00)) for _ in range(30)]
+        changed = list(line)
+        for at in draw.sample(range(30), 3):
+            changed[at] = "\u9000"
+        texts += ["".join(line), "".join(changed)]
+    got = [r["text"] for r in line_dedup.dedupe_lines(documents(spark, texts)).orderBy("doc_id").collect()]
+    assert got[::2] == texts[::2]
+    assert got[1::2].count("") >= 90
+
+
 def test_later_links_join_whole_groups(spark):
     groups = spark.createDataFrame([(1, 1), (5, 1), (7, 7), (9, 7), (20, 20), (21, 20)], "id long, component long")
     links = spark.createDataFrame([(5, 9), (3, 30), (9, 30)], "a long, b long")
