@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinerank.session import new_run_dir
+from cinerank.sources.fs import delete_own
 from cinerank.sources.tables import table_path
 
 
@@ -24,6 +28,17 @@ def save_table(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def passing_table(df: DataFrame, name: str) -> Iterator[DataFrame]:
+    """Like ``save_table``, for a table that is only read inside the ``with`` block and deleted after it."""
+    path = new_run_dir(df.sparkSession, name)
+    try:
+        df.write.parquet(path)
+        yield df.sparkSession.read.schema(df.schema).parquet(path)
+    finally:
+        delete_own(df.sparkSession, path)
+
+
 # Keys that are sent to every task instead of moving the table they select
 # from: at most some 30 MB in memory.
 MOST_BROADCAST_KEYS = 500_000
