@@ -8,7 +8,7 @@ import pytest
 
 from compare import duck_rows, rows_of
 
-PLAN_MODULES = ["favourites", "reports", "catalogue", "rankings", "sessions", "history"]
+PLAN_MODULES = ["favourites", "reports", "catalogue", "rankings", "sessions", "history", "bursts"]
 
 
 def _pairs():
