@@ -1,7 +1,7 @@
-"""Plain TSV renderings of favourite stages, for tools that read text.
+"""TSV renderings of favourite stages, for tools that read text.
 
-Unlike the escaped stages of the favourite jobs, these are strict: a title
-holding a tab or a line break fails the job before anything is written.
+Tabs, line breaks and backslashes inside a title are escaped, so that no title
+can break a line or fail the job.
 """
 
 from __future__ import annotations
@@ -35,5 +35,5 @@ def stage_tsv_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The favourite-title stage saved as 'user_id<TAB>title' lines and read
     back from every part file of the folder."""
     out = new_run_dir(spark, "top-title-tsv")
-    write_tsv(_top_title(spark, tables_dir).orderBy("user_id"), out, on_special="fail")
-    return read_tsv(spark, out, STAGE_SCHEMAS["top_title"]).orderBy("user_id")
+    write_tsv(_top_title(spark, tables_dir).orderBy("user_id"), out, on_special="escape")
+    return read_tsv(spark, out, STAGE_SCHEMAS["top_title"], on_special="escape").orderBy("user_id")
