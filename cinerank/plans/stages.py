@@ -27,7 +27,7 @@ def stage_tsv_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     ordered by title bytes, and returned as the written lines."""
     out = new_run_dir(spark, "title-counts-tsv")
     counts = count_by_title(_top_title(spark, tables_dir)).orderBy("title")
-    write_tsv(counts, out, on_special="fail")
+    write_tsv(counts, out, on_special="escape")
     return spark.read.text(out).withColumnRenamed("value", "line")
 
 
