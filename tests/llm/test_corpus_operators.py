@@ -166,6 +166,16 @@ def test_lines_with_typos_in_many_words_are_found(spark):
     assert got[1::2].count("") >= 0.8 * 300
 
 
+def test_common_short_words_do_not_make_lines_candidates(spark):
+    common = "the and of in to a"
+    lines = [f"{common} magnificent waterfalls thundering downwards endlessly",
+             f"{common} politicians discussing complicated agricultural subsidies"]
+    rows = spark.createDataFrame([(line,) for line in lines], "line string").select(line_dedup.pair_keys(F.slice(
+        line_dedup.ordered_words(line_dedup.line_words(F.col("line"))), 1, line_dedup.KEY_WORDS)).alias("keys"))
+    first, second = (set(r["keys"]) for r in rows.collect())
+    assert len(first) == len(second) == 10 and not first & second
+
+
 def test_changed_lines_without_spaces_are_found(spark):
     draw = random.Random(14)
     texts = []
