@@ -12,11 +12,13 @@ import hashlib
 import heapq
 import os
 import re
+from array import array
 from collections.abc import Iterator
-from itertools import chain, islice
+from itertools import islice
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -35,6 +37,9 @@ PIECES_AT_ONCE = 200_000
 # A worker forgets the pieces it has encoded when it remembers this many.  It
 # only encodes them again; results do not change.
 REMEMBERED_PIECES = 400_000
+# Texts whose ids leave a task together.  Spark hands over thousands at a time,
+# and the ids of so many would fill its memory.
+TEXTS_AT_ONCE = 500
 
 
 class PerfectHash:
@@ -91,7 +96,7 @@ class BytePairCodec:
         self.ranks, self.pattern = ranks, regex.compile(pattern)
         self.tokens = dict(zip(ranks.values(), ranks, strict=True))
         self.whole, self.ids = PerfectHash(list(ranks)), list(ranks.values())
-        self.remembered: dict[str, list[int]] = {}
+        self.remembered: dict[str, bytes] = {}  # ids as 32-bit integers
 
     def merge(self, piece: bytes) -> list[int]:
         """Ids of a pre-token outside the vocabulary."""
@@ -145,10 +150,10 @@ class BytePairCodec:
             ids = list(map(known.get, piece))
             for i, p in enumerate(piece) if None in ids else ():
                 if ids[i] is None:
-                    ids[i] = known.get(p) or self.encode_piece(p)
+                    ids[i] = known.get(p) or array("i", self.encode_piece(p)).tobytes()
                     if len(p) < 50:
                         known[p] = ids[i]
-            blocks.append(np.fromiter(chain.from_iterable(ids), np.int32))
+            blocks.append(np.frombuffer(b"".join(ids), np.int32))
         return np.concatenate(blocks) if blocks else np.empty(0, np.int32)
 
     def pieces(self, text: str) -> Iterator[list[str]]:
@@ -171,14 +176,21 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in (x.split() for x in lines if x.strip())}
 
 
+def encoded_batches(codec: BytePairCodec, texts: pa.Array) -> Iterator[pa.Array]:
+    """Token ids of the texts, in order, a limited number of texts at a time."""
+    for start in range(0, len(texts), TEXTS_AT_ONCE):
+        yield pa.array([codec.encode(t) for t in texts.slice(start, TEXTS_AT_ONCE).to_pylist()],
+                       pa.list_(pa.int32()))
+
+
 def encode_text(spark: SparkSession, codec: BytePairCodec, text: Column) -> Column:
     """Token ids of a text column as an array; empty for null and empty text."""
     shared = spark.sparkContext.broadcast(codec)
 
-    @F.pandas_udf("array<int>")
-    def encode(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("array<int>")
+    def encode(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in texts:
-            yield pd.Series([shared.value.encode(t) for t in batch], dtype=object)
+            yield from encoded_batches(shared.value, batch)
 
     return encode(text)
 

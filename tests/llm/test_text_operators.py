@@ -6,6 +6,7 @@ All texts, chat turns and insults here are made up for the tests.
 import os
 import random
 
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -47,6 +48,21 @@ def test_long_text_is_encoded_in_parts(codec, monkeypatch):
     assert codec.decode(codec.encode(text).tolist()) == text.encode()
 
 
+def test_ids_leave_a_task_in_small_batches(codec, monkeypatch):
+    monkeypatch.setattr(byte_pairs, "TEXTS_AT_ONCE", 3)
+    texts = ["one", None, "", "two three", "four", "five, six", "seven"]
+    batches = list(byte_pairs.encoded_batches(codec, pa.array(texts)))
+    assert [len(b) for b in batches] == [3, 3, 1]
+    assert [ids for b in batches for ids in b.to_pylist()] == [codec.encode(t).tolist() for t in texts]
+
+
+def test_text_column_becomes_token_ids(spark, codec):
+    rows = [(i, None if i % 7 == 0 else f"text number {i}") for i in range(2000)]
+    docs = spark.createDataFrame(rows, "id long, text string").coalesce(1)
+    found = docs.select("text", byte_pairs.encode_text(spark, codec, F.col("text")).alias("ids")).collect()
+    assert len(found) == 2000 and all(r["ids"] == codec.encode(r["text"]).tolist() for r in found)
+
+
 def test_language_backs_off_to_letters_and_rejects_text_without_any(spark):
     rows = [("the house and the garden", "en"), ("das haus und der garten", "de"), (None, "en"), ("x", None)]
     model = language_id.fit_language_model(spark.createDataFrame(rows * 5, "text string, lang string"))
