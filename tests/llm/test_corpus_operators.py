@@ -3,6 +3,7 @@
 All texts are made up for the tests.
 """
 
+import os
 import random
 
 import numpy as np
@@ -14,6 +15,7 @@ from cinerank.llm import decontamination, line_dedup
 from cinerank.llm.links import joined_groups
 from cinerank.llm.near_duplicates import near_duplicate_groups
 from cinerank.llm.shingles import shingle_set
+from cinerank.session import work_dir
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -120,6 +122,15 @@ def test_slightly_changed_lines_count_as_repeats(spark):
     assert got == [" ".join(words), "", other]
 
 
+def test_passing_tables_are_deleted(spark):
+    folder = work_dir(spark).removeprefix("file:")
+    before = set(os.listdir(folder))
+    line = prose(random.Random(9), 50)
+    assert line_dedup.dedupe_lines(documents(spark, [line, f"{line} changed"])).where("text = ''").count() == 1
+    left = {name.rsplit("-", 1)[0] for name in set(os.listdir(folder)) - before}
+    assert "found" in left and not left & {"entries", "members", "pairs", "wanted", "texts", "doubtful"}
+
+
 def test_lines_are_compared_by_characters(spark):
     typos = "the quick brown fox jumps over the lazy dog near old rivers"
     pairs = [("aaaa bbbb cccc dddd eeeee", "aaaa bbbb cccc dddd xxxxx", True),  # 5 of 25 differ
