@@ -147,3 +147,9 @@ def test_files_with_a_byte_order_mark_or_odd_names_have_right_keys(spark, tmp_pa
     assert sorted(map(tuple, read_landed_files(spark, str(tmp_path)).collect())) == sorted(want)
     files = spark.read.format("binaryFile").load(str(tmp_path))
     assert sorted(map(tuple, lines_of_files(files, str(tmp_path)).collect())) == sorted(want)
+
+
+def test_strict_columns_do_not_decode_the_line_again(spark):
+    lines = lines_df(spark, {"a.csv": ["userId,movieId,rating,timestamp", "1,2,3.5,9"]})
+    plan = strict_rating_rows(lines)._jdf.queryExecution().optimizedPlan().toString()
+    assert "split(" not in plan.splitlines()[0]
