@@ -46,6 +46,22 @@ def test_favourites_and_title_counts(spark):
     assert rows_of(counts) == rows_of(expected)
 
 
+def test_title_counts_follow_users_without_a_python_call_for_each(spark, monkeypatch):
+    """The favourite per user is found by Spark's own aggregate, also for a replayed batch."""
+    from pyspark.sql.pandas.group_ops import PandasGroupedOpsMixin
+    monkeypatch.delattr(PandasGroupedOpsMixin, "applyInPandasWithState")
+    out = new_run_dir(spark, "stream-test")
+    batch = _land(spark, ROWS, f"{out}/in", 4)
+    catalogue = catalogue_titles(movies_df(spark, [(10, "A"), (20, "B"), (30, "A"), (40, "C")]))
+    expected = rows_of(count_by_title(attach_titles(favourite_movies(batch), catalogue)))
+    assert rows_of(jobs.run_title_counts(jobs.rating_stream(spark, f"{out}/in", 1), catalogue, out)) == expected
+    commits = os.path.join(out.removeprefix("file:"), "_checkpoints", "title_counts", "commits")
+    for name in ("3", ".3.crc"):
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
+    assert rows_of(jobs.run_title_counts(jobs.rating_stream(spark, f"{out}/in", 1), catalogue, out)) == expected
+
+
 def test_dedupe_and_upsert(spark):
     out = new_run_dir(spark, "stream-test")
     batch = _land(spark, ROWS + ROWS[:4], f"{out}/in", 3)
