@@ -57,9 +57,9 @@ def split_lines(contents: pd.Series) -> pd.Series:
     return pd.Series([_split_one(bytes(c)) for c in contents])
 
 
-def _relative(path_col: str, root: str):
+def _relative(path: str | Column, root: str) -> Column:
     prefix = root.rstrip("/") + "/"
-    return F.regexp_replace(F.col(path_col), r"^.*?" + _literal(prefix), "")
+    return F.regexp_replace(path, r"^.*?" + _literal(prefix), "")
 
 
 def lines_of_files(files: DataFrame, root: str) -> DataFrame:
@@ -86,7 +86,7 @@ def read_landed_files(spark: SparkSession, root: str, pattern: str = "*.csv") ->
     their byte offsets; files of any size are split across tasks."""
     raw = (spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true")
            .option("pathGlobFilter", pattern).text(root)
-           .select(_decoded(F.col("_metadata.file_path")).alias("_path"),
+           .select(F.col("_metadata.file_path").alias("_path"),
                    F.col("_metadata.file_size").alias("_file_size"),
                    F.col("_metadata.file_block_start").alias("_split"),
                    F.monotonically_increasing_id().alias("_seq"),
@@ -100,7 +100,9 @@ def read_landed_files(spark: SparkSession, root: str, pattern: str = "*.csv") ->
     mark = F.when(F.col("_file_size") - F.sum("_bytes").over(whole_file) >= MARK_BYTES - 1, MARK_BYTES).otherwise(0)
     split_start = split_bytes.select(
         "_path", "_split", mark.alias("_mark"),
-        F.coalesce(F.sum("_bytes").over(earlier_splits), F.lit(0)).alias("_start"))
+        F.coalesce(F.sum("_bytes").over(earlier_splits), F.lit(0)).alias("_start"),
+        # Named here, once for each split instead of each line.
+        _relative(_decoded(F.col("_path")), root).alias("file_name"))
     earlier_lines = (Window.partitionBy("_path", "_split").orderBy("_seq")
                      .rowsBetween(Window.unboundedPreceding, -1))
     placed = (raw.withColumn("_within", F.coalesce(F.sum(size).over(earlier_lines), F.lit(0)))
@@ -108,7 +110,7 @@ def read_landed_files(spark: SparkSession, root: str, pattern: str = "*.csv") ->
               .withColumn("_offset", F.col("_start") + F.col("_within")))
     marked = (F.col("_offset") == 0) & (F.col("_mark") > 0)
     return placed.select(
-        _relative("_path", root).alias("file_name"),
+        "file_name",
         F.when(F.col("_offset") == 0, 0).otherwise(F.col("_offset") + F.col("_mark")).cast("long").alias("byte_offset"),
         F.when(marked, F.concat(F.lit(BYTE_ORDER_MARK), "line")).otherwise(F.col("line")).alias("line"))
 
